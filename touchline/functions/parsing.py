@@ -31,26 +31,37 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _iso_date(text: Column, fmt: str) -> Column:
+    """Rearrange a guarded date text to ``yyyy-MM-dd``; an impossible date
+    (31 February) then fails the cast and gives NULL."""
+    if fmt == "dd/MM/yyyy":
+        return F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                        F.substring(text, 1, 2))
+    if fmt == "dd/MM/yy":
+        return F.concat(F.lit("20"), F.substring(text, 7, 2), F.lit("-"), F.substring(text, 4, 2),
+                        F.lit("-"), F.substring(text, 1, 2))
+    return text
+
+
 def parse_date(text, formats=STRICT_DATE_FORMATS) -> Column:
-    """Date from text in the first accepted format it matches, else NULL."""
+    """Date from text in the first accepted format it matches, else NULL.
+
+    A pattern guard picks the format; the fields are then rearranged to ISO
+    order and cast, which is much cheaper than a formatter parse.
+    """
     text = _col(text)
     unknown = [f for f in formats if f not in DATE_FORMATS]
     if unknown:
         raise ValueError(f"unsupported date formats: {unknown}")
-    parsed = [
-        F.when(text.rlike(DATE_FORMATS[f][0]), F.try_to_date(text, DATE_FORMATS[f][1]))
-        for f in formats
-    ]
+    parsed = [F.when(text.rlike(DATE_FORMATS[f][0]), _iso_date(text, f).try_cast("date"))
+              for f in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
 def parse_int(text) -> Column:
     """Integer written plainly or with a trailing ``.0``; anything else NULL."""
     text = _col(text)
-    return F.when(
-        text.rlike(_INTEGER_TEXT),
-        F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast("int"),
-    )
+    return F.when(text.rlike(_INTEGER_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def parse_double(text) -> Column:
@@ -73,44 +84,45 @@ def kickoff_is_readable(text) -> Column:
 
 
 # Printed Python dicts, e.g. {'id': '71', 'title': 'Alpha FC'} or
-# {'h': '2', 'a': 0}. A value is a single- or double-quoted string, a bare
-# token (number, None), and is looked up by its key.
-def _dict_value_patterns(key: str) -> tuple[str, str, str]:
-    head = r"""[{,]\s*['"]""" + key + r"""['"]\s*:\s*"""
-    return (
-        head + r"'([^']*)'",
-        head + r'"([^"]*)"',
-        head + r"([^\s,'\"}]+)\s*[,}]",
-    )
+# {'h': '2', 'a': 0}: single- or double-quoted strings, numbers quoted or
+# bare, and the bare token None. The JSON reader accepts single quotes, so a
+# cell is parsed once into a struct of text fields (a number's text is kept
+# as written); a cell it cannot read, such as one holding None, gives NULL.
+def dict_cell(cell, fields: tuple[str, ...]) -> Column:
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    return F.from_json(_col(cell), schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
 
 
 def dict_text(cell, key: str) -> Column:
-    """Text of ``key`` in a printed dict cell: quoted text as written, or a
-    bare token; NULL when the key is absent or the cell is not a dict."""
-    cell = _col(cell)
-    single, double, bare = _dict_value_patterns(key)
-    return (
-        F.when(cell.rlike(single), F.regexp_extract(cell, single, 1))
-        .when(cell.rlike(double), F.regexp_extract(cell, double, 1))
-        .when(cell.rlike(bare), F.regexp_extract(cell, bare, 1))
-    )
+    """Text of ``key`` in a printed dict cell, as written inside its quotes;
+    NULL when the key is absent or the cell cannot be read."""
+    return dict_cell(cell, (key,)).getField(key)
 
 
 def dict_is_none(cell, key: str) -> Column:
     """True when ``key`` holds the bare token None (an unplayed placeholder)."""
-    _, _, bare = _dict_value_patterns(key)
-    cell = _col(cell)
-    return F.coalesce(cell.rlike(bare) & (F.regexp_extract(cell, bare, 1) == "None"), F.lit(False))
+    pattern = r"""[{,]\s*['"]""" + key + r"""['"]\s*:\s*None\s*[,}]"""
+    return F.coalesce(_col(cell).rlike(pattern), F.lit(False))
+
+
+def int_text(text) -> Column:
+    """An integer written as digits; anything else NULL."""
+    text = _col(text)
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+
+
+def number_text(text) -> Column:
+    """A decimal number such as ``1.534120``; anything else NULL."""
+    text = _col(text)
+    return F.when(text.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"),
+                  text.try_cast("double"))
 
 
 def dict_int(cell, key: str) -> Column:
     """Integer value of ``key`` (quoted or bare); None and junk give NULL."""
-    value = dict_text(cell, key)
-    return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("int"))
+    return int_text(dict_text(cell, key))
 
 
 def dict_double(cell, key: str) -> Column:
     """Numeric value of ``key`` (quoted or bare); None and junk give NULL."""
-    value = dict_text(cell, key)
-    return F.when(value.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"),
-                  value.try_cast("double"))
+    return number_text(dict_text(cell, key))

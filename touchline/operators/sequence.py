@@ -3,10 +3,17 @@
 A plain ``row_number().over(Window.partitionBy(group))`` sorts every group in
 a single task, so a league-season holding a third of all rows would be one
 task. Here rows are cut into blocks of a monotone sequence column (the load
-order). Counting rows per (group, block) is a map-side combined aggregate;
-a running sum over those counts, a table with one row per (group, block),
-gives each block's offset; the final ``row_number`` runs per (group, block),
-so no task sorts more than one block of one group.
+order) and hash-partitioned once by (group, block). From that one shuffle:
+
+* rows per (group, block) are counted in place (no further shuffle);
+* a running sum over those counts, a table with one row per (group, block),
+  gives each block's offset;
+* ``row_number`` runs per (group, block), so no task sorts more than one
+  block of one group, and the offset is added back.
+
+Group keys are carried as non-NULL columns (value or "" plus an is-NULL
+flag) so NULL forms its own group and the offset join is a plain equi-join
+on the partitioning columns, which needs no second shuffle of the rows.
 """
 
 from __future__ import annotations
@@ -27,26 +34,25 @@ def number_within_groups(df: DataFrame, group_cols: list[str], seq_col: str,
     ``tie_cols`` break them). Rows tied on every order column get distinct
     consecutive numbers in an arbitrary order.
     """
+    group_keys = {}
+    for i, c in enumerate(group_cols):
+        group_keys[f"_gk{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        group_keys[f"_gn{i}"] = F.col(c).isNull()
+    gks = list(group_keys)
     block = "_seq_block"
-    blocked = df.withColumn(block, F.floor(F.col(seq_col) / F.lit(block_size)))
-
-    counts = blocked.groupBy(*group_cols, block).agg(F.count(F.lit(1)).alias("_block_rows"))
-    before = Window.partitionBy(*group_cols).orderBy(block).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o_{c}") for c in group_cols],
-        F.col(block).alias(f"_o_{block}"),
-        F.coalesce(F.sum("_block_rows").over(before), F.lit(0)).alias("_block_offset"),
-    )
-
-    cond = None
-    for c in [*group_cols, block]:
-        term = blocked[c].eqNullSafe(offsets[f"_o_{c}"])
-        cond = term if cond is None else cond & term
-    joined = blocked.join(offsets, cond, "inner").drop(*[f"_o_{c}" for c in [*group_cols, block]])
+    keys = [*gks, block]
+
+    blocked = (df.withColumns(group_keys)
+                 .withColumn(block, F.floor(F.col(seq_col) / F.lit(block_size)))
+                 .repartition(*keys))
+
+    before = Window.partitionBy(*gks).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_block_rows"))
+               .select(*keys, F.coalesce(F.sum("_block_rows").over(before), F.lit(0))
+                       .alias("_block_offset")))
 
     order = [F.col(seq_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_cols]
-    within = Window.partitionBy(*group_cols, block).orderBy(*order)
-    return (joined
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return (blocked.join(offsets, keys)
             .withColumn(out_col, (F.col("_block_offset") + F.row_number().over(within)).cast("int"))
-            .drop(block, "_block_offset"))
+            .drop(*keys, "_block_offset"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import ratio, round_half_away
-from touchline.functions.parsing import (dict_double, dict_int, dict_is_none, dict_text,
-                                         kickoff_date, kickoff_is_readable)
+from touchline.functions.parsing import (dict_cell, dict_is_none, int_text, kickoff_date,
+                                         kickoff_is_readable, number_text)
 from touchline.operators.lookups import standardize_team_names
 from touchline.plans.ingest import RAW_MATCH_COLUMNS
 
@@ -21,17 +21,20 @@ XG_COLUMNS = ("date", "home_team", "away_team", "home_goals", "away_goals",
               "home_xg", "away_xg", "league", "season")
 ENRICHED_COLUMNS = (*RAW_MATCH_COLUMNS, "home_xg", "away_xg")
 JOIN_KEY = ["date", "home_team", "away_team"]
+NULL_KEY_SALTS = 4096
 
 
 def _flat_columns() -> dict:
+    goals = dict_cell("goals", ("h", "a"))
+    xg_pair = dict_cell("xg", ("h", "a"))
     return {
         "date": kickoff_date("datetime"),
-        "home_team": dict_text("h", "title"),
-        "away_team": dict_text("a", "title"),
-        "home_goals": dict_int("goals", "h"),
-        "away_goals": dict_int("goals", "a"),
-        "home_xg": dict_double("xg", "h"),
-        "away_xg": dict_double("xg", "a"),
+        "home_team": dict_cell("h", ("title",)).getField("title"),
+        "away_team": dict_cell("a", ("title",)).getField("title"),
+        "home_goals": int_text(goals.getField("h")),
+        "away_goals": int_text(goals.getField("a")),
+        "home_xg": number_text(xg_pair.getField("h")),
+        "away_xg": number_text(xg_pair.getField("a")),
         "league": F.col("league"),
         "season": F.col("season"),
     }
@@ -62,20 +65,22 @@ def xg_parse_report(xg_rows: DataFrame) -> DataFrame:
     def none_in(c):
         return (F.col(c) == "None") | dict_is_none(c, "h") | dict_is_none(c, "a")
 
-    def unreadable_pair(c, read):
-        return F.col(c).isNull() | (~F.coalesce(none_in(c), F.lit(False))
-                                    & (read(c, "h").isNull() | read(c, "a").isNull()))
+    flat = _flat_columns()
+
+    def unreadable_pair(c, h, a):
+        return F.col(c).isNull() | (~F.coalesce(none_in(c), F.lit(False)) & (h.isNull() | a.isNull()))
 
     counts = xg_rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(dict_text("h", "title").isNull()).alias("h_bad"),
-        F.count_if(dict_text("a", "title").isNull()).alias("a_bad"),
+        F.count_if(flat["home_team"].isNull()).alias("h_bad"),
+        F.count_if(flat["away_team"].isNull()).alias("a_bad"),
         F.count_if(F.coalesce(none_in("goals"), F.lit(False))).alias("goals_none"),
-        F.count_if(unreadable_pair("goals", dict_int)).alias("goals_bad"),
+        F.count_if(unreadable_pair("goals", flat["home_goals"], flat["away_goals"])).alias("goals_bad"),
         F.count_if(F.coalesce(none_in("xg"), F.lit(False))).alias("xg_none"),
-        F.count_if(unreadable_pair("xg", dict_double)).alias("xg_bad"),
+        F.count_if(unreadable_pair("xg", flat["home_xg"], flat["away_xg"])).alias("xg_bad"),
         F.count_if(~F.coalesce(kickoff_is_readable("datetime"), F.lit(False))).alias("dt_bad"),
     )
+
     def row(name, n_none, n_bad):
         return F.struct(F.lit(name).alias("column"), F.col(n_none).cast("bigint").alias("n_none"),
                         F.col(n_bad).cast("bigint").alias("n_unreadable"))
@@ -96,27 +101,21 @@ def join_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
     xG is NULL). Repeated right keys multiply the left row. Old xG columns
     are dropped first, so a second run gives the same rows.
 
-    Rows with a NULL key part can never match; they bypass the join instead
-    of all hashing to one shuffle partition.
+    Rows with a NULL key part can never match; a salt column keeps them from
+    all hashing to one shuffle partition.
     """
     left = matches.drop("home_xg", "away_xg")
     keyed = F.col("date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+    # A row with a NULL key part never matches; its salt spreads such rows
+    # over many shuffle partitions instead of hashing them all to one.
+    salt = F.when(keyed, F.lit(0)).otherwise(F.pmod(F.xxhash64("load_seq"), F.lit(NULL_KEY_SALTS)))
     right = (xg_clean.where(keyed)
-             .select(*JOIN_KEY, "home_xg", "away_xg",
+             .select(*JOIN_KEY, F.lit(0).alias("_salt"), "home_xg", "away_xg",
                      F.col("home_goals").alias("home_goals_us"),
                      F.col("away_goals").alias("away_goals_us"),
                      F.lit(True).alias("xg_matched")))
-    paired = left.where(keyed).join(right, JOIN_KEY, "left")
-    unkeyed = left.where(~keyed).select(
-        *left.columns,
-        F.lit(None).cast("double").alias("home_xg"),
-        F.lit(None).cast("double").alias("away_xg"),
-        F.lit(None).cast("int").alias("home_goals_us"),
-        F.lit(None).cast("int").alias("away_goals_us"),
-        F.lit(None).cast("boolean").alias("xg_matched"),
-    )
-    out = paired.unionByName(unkeyed)
-    return out.withColumn("xg_matched", F.coalesce(F.col("xg_matched"), F.lit(False)))
+    paired = left.withColumn("_salt", salt).join(right, [*JOIN_KEY, "_salt"], "left").drop("_salt")
+    return paired.withColumn("xg_matched", F.coalesce(F.col("xg_matched"), F.lit(False)))
 
 
 def enrich(matches: DataFrame, xg_clean: DataFrame, aliases: DataFrame) -> DataFrame:
