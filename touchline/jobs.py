@@ -342,3 +342,77 @@ def provider_download_log(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_score_revisions(spark: SparkSession, root: str) -> DataFrame:
     return provider.provider_score_revisions(Landing(spark, root).provider_rows)
+
+
+# ---------------------------------------------------------------------------
+# Files
+# ---------------------------------------------------------------------------
+def export_match_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the loaded matches as landing-style CSVs (one per league and
+    season) and report each file with the rows read back from it."""
+    from touchline.sources.csv_files import export_match_csv as export, read_match_csv
+    out = out or run_folder(spark, "export")
+    files = export(Pipeline(spark, root).matches, out)
+    back = read_match_csv(spark, [r.path for r in files.select("path").collect()])
+    counts = back.groupBy(F.col("src_file").alias("path")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return files.join(counts, "path").select("league", "season", "file_stem", "n_rows")
+
+
+def clean_provider_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean each provider file's latest download into 15-column rows and
+    land them as one CSV per league and season (``La_Liga_1718.csv``).
+
+    Expected files that were never downloaded, and downloads whose league
+    code is unknown, are stored as a skip report; the rest still land.
+    """
+    from touchline.sources.csv_files import export_match_csv as export
+    land = Landing(spark, root)
+    out = out or run_folder(spark, "provider")
+    cleaned = provider.clean_provider_feed(land.provider_rows, land.league_codes)
+    store = TableStore(spark, f"{out}/tables")
+    store.write("provider_matches", cleaned)
+    stored = store.read("provider_matches")
+    landable = stored.where(F.col("league").isNotNull()).withColumnRenamed("src_line", "load_seq")
+    export(landable, f"{out}/landing")
+    skipped = (provider.missing_provider_files(land.league_codes, land.provider_rows)
+               .select(F.col("path"), F.lit("missing").alias("reason"))
+               .unionByName(stored.where(F.col("league").isNull()).select(
+                   F.col("src_path").alias("path"), F.lit("unknown league code").alias("reason"))
+                   .distinct()))
+    store.write("skipped_files", skipped)
+    return stored
+
+
+# ---------------------------------------------------------------------------
+# Incremental loading and refresh
+# ---------------------------------------------------------------------------
+def resume_ingest(spark: SparkSession, root: str, folder: str | None = None,
+                  files_per_batch: int = 500, max_batches: int | None = None) -> DataFrame:
+    """Load landed files not loaded before into the raw table, in landed
+    order, batch by batch; a stopped run resumes where it stopped.
+
+    Returns the raw table (every committed batch)."""
+    from touchline.plans.incremental import RawLoader
+    land = Landing(spark, root)
+    loader = RawLoader(spark, folder or run_folder(spark, "resume"))
+    loader.run(land.landed_files, land.match_rows, files_per_batch, max_batches)
+    return loader.rows()
+
+
+def refresh_warehouse_incremental(spark: SparkSession, root: str, folder: str | None = None,
+                                  built_at: dt.datetime | None = None,
+                                  files_per_batch: int = 500) -> DataFrame:
+    """Load, enrich and refresh in landed order: the first batch of files is
+    loaded and built, then each further batch is loaded and only the
+    league-seasons it touches are recomputed. Returns the stored team-season
+    key and headline columns, which equal a full build's."""
+    from touchline.plans.incremental import IncrementalWarehouse
+    land = Landing(spark, root)
+    inc = IncrementalWarehouse(spark, folder or run_folder(spark, "refresh"), built_at)
+    xg_clean = xg.clean_xg_feed(land.xg_rows)
+    while inc.loader.run(land.landed_files, land.match_rows, files_per_batch, max_batches=1):
+        inc.refresh(xg_clean, land.team_aliases)
+    store = TableStore(spark, f"{inc.folder}/reports")
+    store.write("check_report", quality.run_checks(inc.refresher.tables()))
+    return inc.refresher.stats().select("team_id", "season", "competition_id", "matches_played",
+                                        "total_points", "goal_difference", "xg_for")
