@@ -416,3 +416,35 @@ def refresh_warehouse_incremental(spark: SparkSession, root: str, folder: str |
     store.write("check_report", quality.run_checks(inc.refresher.tables()))
     return inc.refresher.stats().select("team_id", "season", "competition_id", "matches_played",
                                         "total_points", "goal_difference", "xg_for")
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+def live_league_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream the result lines into standings per league, season and team."""
+    from touchline.sources.tables import table_path
+    from touchline.streaming.live_table import run_live_league_table
+    return run_live_league_table(spark, table_path(root, "match_rows"),
+                                 Landing(spark, root).team_aliases,
+                                 folder or run_folder(spark, "live_table"))
+
+
+def stream_xg_enrichment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream result lines and xG records together into enriched rows."""
+    from touchline.sources.tables import table_path
+    from touchline.streaming.xg_enrichment import run_stream_xg_enrichment
+    checkpoint_root(spark)
+    return run_stream_xg_enrichment(spark, table_path(root, "match_rows"), table_path(root, "xg_rows"),
+                                    Landing(spark, root).team_aliases,
+                                    folder or run_folder(spark, "xg_stream"))
+
+
+# ---------------------------------------------------------------------------
+# Modelling
+# ---------------------------------------------------------------------------
+def season_outcome_model(spark: SparkSession, root: str, top_n: int = 4) -> DataFrame:
+    """Fit a top-finish model on team-season features; score every row."""
+    from touchline.plans.outcome_model import season_outcome_model as fit_and_score
+    stats = Pipeline(spark, root).stats.checkpoint(eager=True)
+    return fit_and_score(stats, top_n)
