@@ -203,7 +203,7 @@ def rolling_form(log: DataFrame, n: int = 5) -> DataFrame:
     keyed = log.where(F.col("team_id").isNotNull() & F.col("season").isNotNull()
                       & F.col("competition_id").isNotNull() & F.col("match_date").isNotNull())
     w = (Window.partitionBy("team_id", "competition_id", "season")
-         .orderBy("match_date", "matchday", "match_id", "side")
+         .orderBy(*[F.asc_nulls_last(c) for c in ("match_date", "matchday", "match_id", "side")])
          .rowsBetween(-n, -1))
     return keyed.select(
         "team_id", "competition_id", "season", "match_id", "match_date", "side",
