@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from touchline.pipeline import Pipeline
 from touchline.plans.outcome_model import season_outcome_model
+from touchline.session import materialize
 
 
 def test_held_out_accuracy_beats_majority_class(spark, data_dir):
-    stats = Pipeline(spark, os.path.join(data_dir, "sf0.01")).stats.checkpoint(eager=True)
+    stats = materialize(Pipeline(spark, os.path.join(data_dir, "sf0.01")).stats, "test_features")
     scored = season_outcome_model(stats, top_n=4)
     test = scored.where(F.col("split") == "test")
     summary = test.agg(

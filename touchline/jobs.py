@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.pipeline import Pipeline
 from touchline.plans import analytics, ingest, provider, quality, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
-from touchline.session import checkpoint_root, run_folder
+from touchline.session import checkpoint_root, materialize, run_folder
 from touchline.sources.storage import TableStore
 from touchline.sources.tables import Landing
 
@@ -180,7 +180,7 @@ def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None
     """Build staging, dimensions and facts in dependency order with one
     build time, then run every declared check on the stored tables.
 
-    Staging is checkpointed once (to the shared checkpoint folder) and
+    Staging is written once (to the shared checkpoint folder) and
     published as a view, so its window runs once for all four marts; the
     team-season fact is computed from the stored match fact.
     """
@@ -189,7 +189,7 @@ def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None
     store = store or warehouse_store(spark, root)
     checkpoint_root(spark)
     p = Pipeline(spark, root, built_at)
-    stg = p.stg.checkpoint(eager=True)
+    stg = p.stg
     stg.createOrReplaceTempView("stg_matches")
     store.write("dim_teams", warehouse.dim_teams(stg, built_at))
     store.write("dim_competitions", warehouse.dim_competitions(stg, built_at))
@@ -446,5 +446,5 @@ def stream_xg_enrichment(spark: SparkSession, root: str, folder: str | None = No
 def season_outcome_model(spark: SparkSession, root: str, top_n: int = 4) -> DataFrame:
     """Fit a top-finish model on team-season features; score every row."""
     from touchline.plans.outcome_model import season_outcome_model as fit_and_score
-    stats = Pipeline(spark, root).stats.checkpoint(eager=True)
+    stats = materialize(Pipeline(spark, root).stats, "season_features")
     return fit_and_score(stats, top_n)

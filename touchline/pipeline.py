@@ -18,6 +18,7 @@ from touchline.functions.parsing import STRICT_DATE_FORMATS
 from touchline.operators.lookups import standardize_team_names
 from touchline.operators.team_log import team_match_log
 from touchline.plans import ingest, warehouse, xg
+from touchline.session import materialize
 from touchline.sources.tables import Landing
 
 
@@ -57,10 +58,23 @@ class Pipeline:
     def enriched(self) -> DataFrame:
         return xg.enriched_rows(self.joined)
 
+    @cached_property
+    def enriched_stored(self) -> DataFrame:
+        """The enriched matches written once; staging numbers rows from the
+        stored table, so the parsing and joins above it run once."""
+        return materialize(self.enriched, "enriched_matches")
+
     # -- modelling -----------------------------------------------------------
     @cached_property
     def stg(self) -> DataFrame:
-        return warehouse.stg_matches(self.enriched, self.built_at)
+        """Staging, materialized once in the shared checkpoint folder.
+
+        Dimensions and facts all derive from it; writing it once means the
+        load-order window and everything below it run once per job, however
+        many branches read it, and a lost executor costs a re-read instead
+        of a recomputation from the raw lines.
+        """
+        return materialize(warehouse.stg_matches(self.enriched_stored, self.built_at), "stg_matches")
 
     @cached_property
     def dim_teams(self) -> DataFrame:

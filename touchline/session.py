@@ -58,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "touchline", purpose, uuid.uuid4().hex)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    return the stored rows: later branches read the files instead of
+    recomputing the plan, and the lineage is cut. The folder is new for
+    every call."""
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -1,6 +1,6 @@
 """Warehouse tables stored as versioned Parquet folders.
 
-A table is a folder of versions ``<root>/<name>/v_<utc stamp>_<id>``. A write
+A table is a folder of versions ``<root>/<name>/v_<nanoseconds>_<id>``. A write
 always goes to a new version; readers take the newest version whose job
 committed (Spark writes ``_SUCCESS`` last). Replacing a table that the new
 rows are computed from is therefore safe: the old version is never touched,
@@ -14,6 +14,7 @@ HDFS, object stores and local disks.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,19 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name))
 
+    def _next_version(self, name: str) -> str:
+        """A version name that sorts after every existing one: nanoseconds
+        since the epoch, bumped past the newest version if the clock lags."""
+        now = time.time_ns()
+        existing = [v for v in self._children(self.table_folder(name)) if v.startswith("v_")]
+        if existing:
+            newest = int(existing[-1].split("_")[1])
+            now = max(now, newest + 1)
+        return f"v_{now:020d}_{uuid.uuid4().hex[:8]}"
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``name`` (full rebuild)."""
-        path = f"{self.table_folder(name)}/v_{_stamp()}_{uuid.uuid4().hex[:12]}"
+        path = f"{self.table_folder(name)}/{self._next_version(name)}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

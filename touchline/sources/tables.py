@@ -27,8 +27,31 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one landed table of the folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one landed table of the folder ``root``.
+
+    A table stored as fewer splits than the session has task slots (one
+    small file with a single row group, say) is dealt round-robin over all
+    slots, so parsing and the map side of the first shuffle run in
+    parallel. A large table already scans as many splits and is left as it
+    is.
+    """
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= slots and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        df = df.repartition(slots)
+    return df
+
+
+# Below this size a table is a lookup; it is not worth spreading.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 class Landing:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from touchline.operators.lookups import bounded_broadcast, standardize_team_names
 from touchline.plans.ingest import ingest_matches
 from touchline.plans.xg import JOIN_KEY, clean_xg_feed
+from touchline.session import materialize
 from touchline.streaming.live_table import parquet_stream
 
 OUTPUT_COLUMNS = ["load_seq", "league", "season", "date", "home_team", "away_team",
@@ -81,7 +82,8 @@ class XgEnrichmentSink:
 
         touched = (left.where(_keyed(left)).select(*JOIN_KEY)
                    .unionByName(right.where(_keyed(right)).select(*JOIN_KEY)).distinct()
-                   .withColumn("bucket", self._bucket())).checkpoint(eager=True)
+                   .withColumn("bucket", self._bucket()))
+        touched = materialize(touched, "xg_stream_keys")
         buckets = touched.select("bucket").distinct()
 
         lefts = self._read("left", self.LEFT_SCHEMA).join(touched.drop("bucket"), JOIN_KEY, "left_semi")
@@ -92,7 +94,7 @@ class XgEnrichmentSink:
         kept = (old.join(bounded_broadcast(buckets), "bucket", "left_semi")
                    .join(touched.drop("bucket"), JOIN_KEY, "left_anti"))
         # Materialize the new bucket contents before overwriting those buckets.
-        rewritten = kept.unionByName(fresh).checkpoint(eager=True)
+        rewritten = materialize(kept.unionByName(fresh), "xg_stream_buckets")
         (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                   .partitionBy("bucket").parquet(f"{self.folder}/out"))
         batch.unpersist()
