@@ -79,3 +79,21 @@ def test_run_checks_reports_every_declared_check(spark):
     only = run_checks({"dim_teams": dim_teams, "dim_competitions": dim_comps, "fct_matches": fct,
                        "fct_team_season_stats": stats}, model="fct_matches", kind="not_null")
     assert only.count() == 9
+
+
+def test_blocked_rank_and_previous_rows_equal_plain_windows(spark):
+    from touchline.operators.sequence import previous_rows_aggregate, rank_within_groups
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot", "hot", "hot", "b", None]), rnd.randrange(0, 400), rnd.randrange(0, 50),
+             f"m{i}", rnd.choice([0, 1, 3])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, day int, md int, mid string, pts int")
+    order = [F.asc("day"), F.asc("md"), F.asc("mid")]
+    ranked = rank_within_groups(df, ["g"], order, F.floor(F.col("day") / 13), "rk")
+    framed = previous_rows_aggregate(ranked, ["g"], "rk", 5, "pts", block_rows=7)
+    w = Window.partitionBy("g").orderBy(*order)
+    plain = (df.withColumn("rk", F.row_number().over(w))
+               .withColumn("_prev_count", F.count(F.lit(1)).over(w.rowsBetween(-5, -1)))
+               .withColumn("_prev_sum", F.sum("pts").over(w.rowsBetween(-5, -1))))
+    cols = ["g", "mid", "rk", "_prev_count", "_prev_sum"]
+    assert sorted(map(tuple, framed.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, plain.select(*cols).collect()), key=repr)

@@ -56,3 +56,54 @@ def number_within_groups(df: DataFrame, group_cols: list[str], seq_col: str,
     return (blocked.join(offsets, keys)
             .withColumn(out_col, (F.col("_block_offset") + F.row_number().over(within)).cast("int"))
             .drop(*keys, "_block_offset"))
+
+
+def rank_within_groups(df: DataFrame, group_cols: list[str], order: list, block,
+                       out_col: str = "rank") -> DataFrame:
+    """Add ``out_col`` = 1, 2, ... within each group by the sort ``order``
+    (a list of sort Columns), for any order whose leading part is the
+    non-NULL, non-decreasing Column ``block`` (for example a date bucket).
+
+    Same scheme as ``number_within_groups``: one shuffle by (group, block),
+    a small table of block offsets, and a row number per (group, block).
+    """
+    group_keys = {}
+    for i, c in enumerate(group_cols):
+        group_keys[f"_gk{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        group_keys[f"_gn{i}"] = F.col(c).isNull()
+    gks = list(group_keys)
+    keys = [*gks, "_rank_block"]
+    blocked = df.withColumns(group_keys).withColumn("_rank_block", block).repartition(*keys)
+    before = Window.partitionBy(*gks).orderBy("_rank_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_block_rows"))
+               .select(*keys, F.coalesce(F.sum("_block_rows").over(before), F.lit(0))
+                       .alias("_block_offset")))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    return (blocked.join(offsets, keys)
+            .withColumn(out_col, F.col("_block_offset") + F.row_number().over(within))
+            .drop(*keys, "_block_offset"))
+
+
+def previous_rows_aggregate(ranked: DataFrame, group_cols: list[str], rank_col: str, n: int,
+                            value_col: str, block_rows: int = 1 << 16) -> DataFrame:
+    """For each row, the count and sum of ``value_col`` over the (at most)
+    ``n`` rows ranked just before it in its group: ``_prev_count`` and
+    ``_prev_sum``.
+
+    Rows are cut into blocks of ``block_rows`` consecutive ranks; the last
+    ``n`` rows of every block are copied into the next block as context, so
+    each row's frame lies inside its own block and the window runs per
+    (group, block): no task holds more than one block of one group.
+    """
+    if block_rows < n:
+        raise ValueError("block_rows must be at least n")
+    r = F.col(rank_col) - 1
+    own = ranked.withColumn("_rblock", F.floor(r / block_rows)).withColumn("_context", F.lit(False))
+    halo = (ranked.where((r % block_rows) >= block_rows - n)
+            .withColumn("_rblock", F.floor(r / block_rows) + 1).withColumn("_context", F.lit(True)))
+    frame = (Window.partitionBy(*group_cols, "_rblock").orderBy(rank_col)
+             .rowsBetween(-n, -1))
+    both = own.unionByName(halo)
+    return (both.withColumns({"_prev_count": F.count(F.lit(1)).over(frame),
+                              "_prev_sum": F.sum(value_col).over(frame)})
+            .where(~F.col("_context")).drop("_rblock", "_context"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import finishing_quality, ratio, round_half_away
+from touchline.operators.sequence import previous_rows_aggregate, rank_within_groups
 
 
 def _with_names(stats: DataFrame, dim_teams: DataFrame, dim_competitions: DataFrame) -> DataFrame:
@@ -197,18 +198,25 @@ def league_balance_check(stats: DataFrame) -> DataFrame:
     return sums.withColumn("balanced", balanced)
 
 
-def rolling_form(log: DataFrame, n: int = 5) -> DataFrame:
+def rolling_form(log: DataFrame, n: int = 5, days_per_block: int = 28) -> DataFrame:
     """Each team's points and matches from its previous n matches in the
-    same competition and season, going into every match."""
+    same competition and season, going into every match.
+
+    A team-season is ranked in date blocks and the frame is evaluated in
+    blocks of ranks (``operators.sequence``), so a team with a huge number
+    of matches is still spread over many tasks.
+    """
     keyed = log.where(F.col("team_id").isNotNull() & F.col("season").isNotNull()
                       & F.col("competition_id").isNotNull() & F.col("match_date").isNotNull())
-    w = (Window.partitionBy("team_id", "competition_id", "season")
-         .orderBy(*[F.asc_nulls_last(c) for c in ("match_date", "matchday", "match_id", "side")])
-         .rowsBetween(-n, -1))
-    return keyed.select(
+    group = ["team_id", "competition_id", "season"]
+    order = [F.asc_nulls_last(c) for c in ("match_date", "matchday", "match_id", "side")]
+    block = F.floor(F.unix_date("match_date") / days_per_block)
+    ranked = rank_within_groups(keyed, group, order, block, "_rank")
+    framed = previous_rows_aggregate(ranked, group, "_rank", n, "points")
+    return framed.select(
         "team_id", "competition_id", "season", "match_id", "match_date", "side",
-        F.count(F.lit(1)).over(w).cast("int").alias("form_matches"),
-        F.coalesce(F.sum("points").over(w), F.lit(0)).cast("bigint").alias("form_points"))
+        F.col("_prev_count").cast("int").alias("form_matches"),
+        F.coalesce(F.col("_prev_sum"), F.lit(0)).cast("bigint").alias("form_points"))
 
 
 def head_to_head(fct: DataFrame) -> DataFrame:
