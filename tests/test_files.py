@@ -79,3 +79,30 @@ def test_provider_latest_download_wins(spark):
         1, 1, "D", "Premier League", "2023/24")
     assert str(got[("2324/E0.csv", 3)].date) == "2023-08-19"
     assert got[("1718/X9.csv", 2)].league is None and got[("1718/X9.csv", 2)].season == "2017/18"
+
+
+def test_landing_reader_binds_by_header_and_reports_bad_files(spark, scratch):
+    from touchline.sources.csv_files import read_landing_csv
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "La_Liga"))
+    os.makedirs(os.path.join(root, "Serie_A"))
+    with open(os.path.join(root, "La_Liga", "La_Liga_2324.csv"), "w") as f:
+        f.write("date,home_team,away_team,home_goals,away_goals,result,league,season\n"
+                "12/08/2023,Alpha,Beta,2,0,H,SP1,2023/24\n19/08/2023,Beta,Alpha,1,1,D,SP1,2023/24\n")
+    with open(os.path.join(root, "La_Liga", "La_Liga_2425.csv"), "w") as f:
+        f.write("result,away_team,home_team,date,season,home_goals,away_goals,home_shots\n"
+                "A,Alpha,Gamma,10/08/2024,2024/25,0,3,14.0\n")
+    open(os.path.join(root, "Serie_A", "Serie_A_2324.csv"), "w").close()
+    with open(os.path.join(root, "Serie_A", "Serie_A_2425.csv"), "w") as f:
+        f.write("<html><body>Service unavailable</body></html>\n")  # a made-up failed download
+    lines, report = read_landing_csv(spark, root)
+    got = sorted((r.league, r.date, r.home_team, r.away_team, r.home_goals, r.result, r.home_shots)
+                 for r in lines.collect())
+    assert got == [("La Liga", "10/08/2024", "Gamma", "Alpha", "0", "A", "14.0"),
+                   ("La Liga", "12/08/2023", "Alpha", "Beta", "2", "H", None),
+                   ("La Liga", "19/08/2023", "Beta", "Alpha", "1", "D", None)]
+    statuses = {os.path.basename(r.file): r.status for r in report.collect()}
+    assert statuses == {"La_Liga_2324.csv": "loaded", "La_Liga_2425.csv": "loaded",
+                        "Serie_A_2324.csv": "empty", "Serie_A_2425.csv": "failed"}
+    only = read_landing_csv(spark, root, leagues=["Serie A"])[0]
+    assert only.count() == 0
