@@ -320,6 +320,10 @@ def rolling_form(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return analytics.rolling_form(Pipeline(spark, root).team_log, n)
 
 
+def points_progression(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.points_progression(Pipeline(spark, root).team_log)
+
+
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return analytics.head_to_head(Pipeline(spark, root).fct_matches)
 

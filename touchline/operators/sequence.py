@@ -58,14 +58,17 @@ def number_within_groups(df: DataFrame, group_cols: list[str], seq_col: str,
             .drop(*keys, "_block_offset"))
 
 
-def rank_within_groups(df: DataFrame, group_cols: list[str], order: list, block,
-                       out_col: str = "rank") -> DataFrame:
-    """Add ``out_col`` = 1, 2, ... within each group by the sort ``order``
-    (a list of sort Columns), for any order whose leading part is the
-    non-NULL, non-decreasing Column ``block`` (for example a date bucket).
+def running_totals_within_groups(df: DataFrame, group_cols: list[str], order: list, block,
+                                 value_cols: list[str] = (), count_col: str = "rank",
+                                 prefix: str = "running_") -> DataFrame:
+    """Running row count (``count_col`` = 1, 2, ...) and running sums of
+    ``value_cols`` (``<prefix><col>``, NULL read as 0) within each group by
+    the sort ``order``, for any order whose leading part is the non-NULL,
+    non-decreasing Column ``block`` (for example a date bucket).
 
     Same scheme as ``number_within_groups``: one shuffle by (group, block),
-    a small table of block offsets, and a row number per (group, block).
+    a small table of per-block totals turned into offsets, and a running
+    window per (group, block).
     """
     group_keys = {}
     for i, c in enumerate(group_cols):
@@ -74,14 +77,26 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list, block,
     gks = list(group_keys)
     keys = [*gks, "_rank_block"]
     blocked = df.withColumns(group_keys).withColumn("_rank_block", block).repartition(*keys)
+    totals = [F.count(F.lit(1)).alias("_n")] + [
+        F.sum(F.coalesce(F.col(v), F.lit(0))).alias(f"_s_{v}") for v in value_cols]
     before = Window.partitionBy(*gks).orderBy("_rank_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_block_rows"))
-               .select(*keys, F.coalesce(F.sum("_block_rows").over(before), F.lit(0))
-                       .alias("_block_offset")))
-    within = Window.partitionBy(*keys).orderBy(*order)
-    return (blocked.join(offsets, keys)
-            .withColumn(out_col, F.col("_block_offset") + F.row_number().over(within))
-            .drop(*keys, "_block_offset"))
+    offsets = (blocked.groupBy(*keys).agg(*totals)
+               .select(*keys, *[F.coalesce(F.sum(t).over(before), F.lit(0)).alias(f"_o{t}")
+                                for t in ["_n", *[f"_s_{v}" for v in value_cols]]]))
+    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = blocked.join(offsets, keys).withColumn(
+        count_col, F.col("_o_n") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    for v in value_cols:
+        out = out.withColumn(f"{prefix}{v}", F.col(f"_o_s_{v}")
+                             + F.sum(F.coalesce(F.col(v), F.lit(0))).over(within))
+    return out.drop(*keys, "_o_n", *[f"_o_s_{v}" for v in value_cols])
+
+
+def rank_within_groups(df: DataFrame, group_cols: list[str], order: list, block,
+                       out_col: str = "rank") -> DataFrame:
+    """Add ``out_col`` = 1, 2, ... within each group by the sort ``order``;
+    see ``running_totals_within_groups`` for ``block``."""
+    return running_totals_within_groups(df, group_cols, order, block, [], out_col)
 
 
 def previous_rows_aggregate(ranked: DataFrame, group_cols: list[str], rank_col: str, n: int,

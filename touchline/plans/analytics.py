@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import finishing_quality, ratio, round_half_away
-from touchline.operators.sequence import previous_rows_aggregate, rank_within_groups
+from touchline.operators.sequence import (previous_rows_aggregate, rank_within_groups,
+                                         running_totals_within_groups)
 
 
 def _with_names(stats: DataFrame, dim_teams: DataFrame, dim_competitions: DataFrame) -> DataFrame:
@@ -241,3 +242,26 @@ def head_to_head(fct: DataFrame) -> DataFrame:
                  F.count_if(b_won).alias("team_b_wins"),
                  F.sum(F.when(home_is_a, hg).otherwise(ag)).cast("bigint").alias("team_a_goals"),
                  F.sum(F.when(home_is_a, ag).otherwise(hg)).cast("bigint").alias("team_b_goals")))
+
+
+def points_progression(log: DataFrame, days_per_block: int = 28) -> DataFrame:
+    """Each team's running record through a competition-season: after every
+    match, matches played, points and goal difference so far (the data
+    behind a title-race chart).
+
+    Running totals use block offsets (``operators.sequence``), so a team with
+    a huge number of matches is still spread over many tasks.
+    """
+    keyed = (log.where(F.col("team_id").isNotNull() & F.col("season").isNotNull()
+                       & F.col("competition_id").isNotNull() & F.col("match_date").isNotNull())
+             .withColumn("_gd", F.coalesce(F.col("goals_for"), F.lit(0))
+                         - F.coalesce(F.col("goals_against"), F.lit(0))))
+    order = [F.asc_nulls_last(c) for c in ("match_date", "matchday", "match_id", "side")]
+    block = F.floor(F.unix_date("match_date") / days_per_block)
+    totals = running_totals_within_groups(keyed, ["team_id", "competition_id", "season"], order,
+                                          block, ["points", "_gd"], "played")
+    return totals.select(
+        "team_id", "competition_id", "season", "match_id", "match_date", "side",
+        F.col("played").cast("int").alias("played"),
+        F.col("running_points").cast("bigint").alias("points"),
+        F.col("running__gd").cast("bigint").alias("goal_difference"))

@@ -456,6 +456,18 @@ DEDUPE_XG_FEED_SQL = _xg_select(
     "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY xg_id ORDER BY fetched_at DESC) AS r "
     "FROM xg_rows) WHERE r = 1)")
 
+POINTS_PROGRESSION_SQL = CHAIN + """
+SELECT team_id, competition_id, season, match_id, match_date, side,
+       CAST(count(*) OVER w AS INTEGER) AS played,
+       CAST(sum(points) OVER w AS BIGINT) AS points,
+       CAST(sum(coalesce(goals_for, 0) - coalesce(goals_against, 0)) OVER w AS BIGINT) AS goal_difference
+FROM team_log
+WHERE team_id IS NOT NULL AND season IS NOT NULL AND competition_id IS NOT NULL
+  AND match_date IS NOT NULL
+WINDOW w AS (PARTITION BY team_id, competition_id, season
+             ORDER BY match_date, matchday, match_id, side
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ingest_matches": INGEST_MATCHES_SQL,
@@ -499,4 +511,5 @@ REFERENCE_SQL = {
     "missing_provider_files": MISSING_PROVIDER_FILES_SQL,
     "provider_download_log": PROVIDER_DOWNLOAD_LOG_SQL,
     "dedupe_xg_feed": DEDUPE_XG_FEED_SQL,
+    "points_progression": POINTS_PROGRESSION_SQL,
 }
