@@ -104,11 +104,12 @@ def enrich_matches_xg(spark: SparkSession, root: str, at: dt.datetime | None = N
     p = Pipeline(spark, root)
     store = warehouse_store(spark, root)
     store.snapshot("matches", at)
-    store.write("matches", p.enriched)
+    joined = materialize(p.joined, "joined_matches")
+    store.write("matches", xg.enriched_rows(joined))
     enriched = store.read("matches")
-    store.write("merge_stats", xg.merge_stats(p.joined))
+    store.write("merge_stats", xg.merge_stats(joined))
     store.write("goal_mismatch_count",
-                xg.goal_mismatches(p.joined).agg(F.count(F.lit(1)).alias("goal_mismatches")))
+                xg.goal_mismatches(joined).agg(F.count(F.lit(1)).alias("goal_mismatches")))
     store.write("xg_coverage", xg.xg_coverage(enriched))
     return enriched
 
