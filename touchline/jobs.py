@@ -406,13 +406,17 @@ def resume_ingest(spark: SparkSession, root: str, folder: str | None = None,
 
 def refresh_warehouse_incremental(spark: SparkSession, root: str, folder: str | None = None,
                                   built_at: dt.datetime | None = None,
-                                  files_per_batch: int = 500) -> DataFrame:
+                                  files_per_batch: int | None = None) -> DataFrame:
     """Load, enrich and refresh in landed order: the first batch of files is
     loaded and built, then each further batch is loaded and only the
-    league-seasons it touches are recomputed. Returns the stored team-season
-    key and headline columns, which equal a full build's."""
+    league-seasons it touches are recomputed (by default the landed files
+    arrive in two batches). Returns the stored team-season key and
+    headline columns, which equal a full build's."""
     from touchline.plans.incremental import IncrementalWarehouse
     land = Landing(spark, root)
+    if files_per_batch is None:
+        n_files = land.landed_files.count()
+        files_per_batch = max(1, -(-n_files // 2))
     inc = IncrementalWarehouse(spark, folder or run_folder(spark, "refresh"), built_at)
     xg_clean = xg.clean_xg_feed(land.xg_rows)
     while inc.loader.run(land.landed_files, land.match_rows, files_per_batch, max_batches=1):
