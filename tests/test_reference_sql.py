@@ -36,7 +36,7 @@ def duck(data_dir):
 
 
 # The team-season fact does not fix rows whose key has a NULL part (the
-# reference's full join keeps the two sides apart there); compare the rest.
+# SQL's full join keeps the two sides apart there); compare the rest.
 COMPLETE_KEYS = {"fct_team_season_stats": 3, "season_stats": 3}
 
 
