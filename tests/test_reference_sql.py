@@ -26,9 +26,13 @@ def as_rows(rows):
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request, data_dir):
+    """DuckDB views over one folder: a regular scale, and (when present) the
+    small copy with NULLs, repeated rows and repeated keys."""
+    root = os.path.join(data_dir, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is not present")
     con = duckdb.connect()
     for name in LANDED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
