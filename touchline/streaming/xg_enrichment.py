@@ -8,7 +8,8 @@ applied to stored tables:
 1. the batch's result lines and xG records are appended to their side
    tables (one folder per micro-batch, overwritten if the batch replays);
 2. the match keys (date, home_team, away_team) the batch touched are
-   re-joined from the two side tables;
+   re-joined from the two side tables, reading only the key buckets they
+   fall in (side tables are partitioned by a hash bucket of the key);
 3. the output is bucketed by a hash of the key, and only the buckets
    holding touched keys are rewritten: earlier rows of those keys (such as
    an unmatched line whose xG just arrived) are replaced by the new pairs.
@@ -24,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.lookups import bounded_broadcast, standardize_team_names
+from touchline.operators.lookups import standardize_team_names
 from touchline.plans.ingest import ingest_matches
 from touchline.plans.xg import JOIN_KEY, clean_xg_feed
 from touchline.session import materialize
@@ -73,8 +74,12 @@ class XgEnrichmentSink:
         left = batch.where(F.col("_side") == "result").select(*LEFT_COLUMNS)
         right = batch.where(F.col("_side") == "xg").select(*RIGHT_COLUMNS)
         epoch = f"epoch={epoch_id}"
-        left.where(_keyed(left)).write.mode("overwrite").parquet(f"{self.folder}/left/{epoch}")
-        right.where(_keyed(right)).write.mode("overwrite").parquet(f"{self.folder}/right/{epoch}")
+        # Side tables are partitioned by key bucket, so a later batch reads
+        # only the buckets its keys fall in.
+        for side, rows in (("left", left), ("right", right)):
+            (rows.where(_keyed(rows)).withColumn("bucket", self._bucket())
+                 .write.mode("overwrite").partitionBy("bucket")
+                 .parquet(f"{self.folder}/{side}/{epoch}"))
         (left.where(~_keyed(left)).withColumns({"home_xg": F.lit(None).cast("double"),
                                                 "away_xg": F.lit(None).cast("double")})
              .select(*OUTPUT_COLUMNS)
@@ -84,15 +89,21 @@ class XgEnrichmentSink:
                    .unionByName(right.where(_keyed(right)).select(*JOIN_KEY)).distinct()
                    .withColumn("bucket", self._bucket()))
         touched = materialize(touched, "xg_stream_keys")
-        buckets = touched.select("bucket").distinct()
-
-        lefts = self._read("left", self.LEFT_SCHEMA).join(touched.drop("bucket"), JOIN_KEY, "left_semi")
-        rights = self._read("right", self.RIGHT_SCHEMA).join(touched.drop("bucket"), JOIN_KEY, "left_semi")
-        fresh = lefts.join(rights, JOIN_KEY, "left").select(*OUTPUT_COLUMNS).withColumn(
-            "bucket", self._bucket())
+        # At most ``buckets`` values: the partitions to read and rewrite.
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        if not buckets:
+            batch.unpersist()
+            return
+        in_buckets = F.col("bucket").isin(buckets)
+        keys = touched.drop("bucket")
+        lefts = self._read("left", self.LEFT_SCHEMA + ", bucket int").where(in_buckets).join(
+            keys, JOIN_KEY, "left_semi")
+        rights = self._read("right", self.RIGHT_SCHEMA + ", bucket int").where(in_buckets).join(
+            keys, JOIN_KEY, "left_semi")
+        fresh = (lefts.drop("bucket").join(rights.drop("bucket"), JOIN_KEY, "left")
+                 .select(*OUTPUT_COLUMNS).withColumn("bucket", self._bucket()))
         old = self._read("out", self.OUT_SCHEMA + ", bucket int")
-        kept = (old.join(bounded_broadcast(buckets), "bucket", "left_semi")
-                   .join(touched.drop("bucket"), JOIN_KEY, "left_anti"))
+        kept = old.where(in_buckets).join(keys, JOIN_KEY, "left_anti")
         # Materialize the new bucket contents before overwriting those buckets.
         rewritten = materialize(kept.unionByName(fresh), "xg_stream_buckets")
         (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
