@@ -325,6 +325,10 @@ def points_progression(spark: SparkSession, root: str) -> DataFrame:
     return analytics.points_progression(Pipeline(spark, root).team_log)
 
 
+def xg_form(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    return analytics.xg_form(Pipeline(spark, root).fct_matches, n)
+
+
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return analytics.head_to_head(Pipeline(spark, root).fct_matches)
 

@@ -100,10 +100,11 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list, block,
 
 
 def previous_rows_aggregate(ranked: DataFrame, group_cols: list[str], rank_col: str, n: int,
-                            value_col: str, block_rows: int = 1 << 16) -> DataFrame:
-    """For each row, the count and sum of ``value_col`` over the (at most)
-    ``n`` rows ranked just before it in its group: ``_prev_count`` and
-    ``_prev_sum``.
+                            value_cols, block_rows: int = 1 << 16) -> DataFrame:
+    """For each row, the number of the (at most) ``n`` rows ranked just
+    before it in its group (``_prev_count``) and the sums of ``value_cols``
+    over them (``_prev_sum`` for a single column name, else
+    ``_prev_sum_<col>``).
 
     Rows are cut into blocks of ``block_rows`` consecutive ranks; the last
     ``n`` rows of every block are copied into the next block as context, so
@@ -112,13 +113,15 @@ def previous_rows_aggregate(ranked: DataFrame, group_cols: list[str], rank_col:
     """
     if block_rows < n:
         raise ValueError("block_rows must be at least n")
+    single = isinstance(value_cols, str)
+    values = [value_cols] if single else list(value_cols)
     r = F.col(rank_col) - 1
     own = ranked.withColumn("_rblock", F.floor(r / block_rows)).withColumn("_context", F.lit(False))
     halo = (ranked.where((r % block_rows) >= block_rows - n)
             .withColumn("_rblock", F.floor(r / block_rows) + 1).withColumn("_context", F.lit(True)))
     frame = (Window.partitionBy(*group_cols, "_rblock").orderBy(rank_col)
              .rowsBetween(-n, -1))
+    sums = {("_prev_sum" if single else f"_prev_sum_{v}"): F.sum(v).over(frame) for v in values}
     both = own.unionByName(halo)
-    return (both.withColumns({"_prev_count": F.count(F.lit(1)).over(frame),
-                              "_prev_sum": F.sum(value_col).over(frame)})
+    return (both.withColumns({"_prev_count": F.count(F.lit(1)).over(frame), **sums})
             .where(~F.col("_context")).drop("_rblock", "_context"))

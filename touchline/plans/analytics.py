@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline.functions.metrics import finishing_quality, ratio, round_half_away
 from touchline.operators.sequence import (previous_rows_aggregate, rank_within_groups,
                                          running_totals_within_groups)
+from touchline.operators.team_log import expand_sides
 
 
 def _with_names(stats: DataFrame, dim_teams: DataFrame, dim_competitions: DataFrame) -> DataFrame:
@@ -265,3 +266,37 @@ def points_progression(log: DataFrame, days_per_block: int = 28) -> DataFrame:
         F.col("played").cast("int").alias("played"),
         F.col("running_points").cast("bigint").alias("points"),
         F.col("running__gd").cast("bigint").alias("goal_difference"))
+
+
+def xg_form(fct: DataFrame, n: int = 5, days_per_block: int = 28) -> DataFrame:
+    """Each team's expected goals for and against over its previous n
+    matches in the same competition and season, going into every match,
+    beside the goals actually scored and conceded over the same matches.
+
+    Matches without xG count their xG as 0, as in the team-season fact;
+    ``form_xg_matches`` says how many of the n carried xG.
+    """
+    sides = expand_sides(fct, ["match_id", "match_date", "season", "matchday", "competition_id"],
+                         {"xg_for": "home_xg", "xg_against": "away_xg"},
+                         {"xg_for": "away_xg", "xg_against": "home_xg"})
+    keyed = (sides.where(F.col("team_id").isNotNull() & F.col("season").isNotNull()
+                         & F.col("competition_id").isNotNull() & F.col("match_date").isNotNull())
+             .withColumns({"_xf": F.coalesce(F.col("xg_for"), F.lit(0.0)),
+                           "_xa": F.coalesce(F.col("xg_against"), F.lit(0.0)),
+                           "_gf": F.coalesce(F.col("goals_for"), F.lit(0)),
+                           "_ga": F.coalesce(F.col("goals_against"), F.lit(0)),
+                           "_has_xg": F.col("xg_for").isNotNull().cast("int")}))
+    group = ["team_id", "competition_id", "season"]
+    order = [F.asc_nulls_last(c) for c in ("match_date", "matchday", "match_id", "side")]
+    block = F.floor(F.unix_date("match_date") / days_per_block)
+    ranked = rank_within_groups(keyed, group, order, block, "_rank")
+    framed = previous_rows_aggregate(ranked, group, "_rank", n, ["_xf", "_xa", "_gf", "_ga", "_has_xg"])
+    c = F.col
+    return framed.select(
+        "team_id", "competition_id", "season", "match_id", "match_date", "side",
+        c("_prev_count").cast("int").alias("form_matches"),
+        F.coalesce(c("_prev_sum__has_xg"), F.lit(0)).cast("int").alias("form_xg_matches"),
+        F.coalesce(c("_prev_sum__xf"), F.lit(0.0)).alias("form_xg_for"),
+        F.coalesce(c("_prev_sum__xa"), F.lit(0.0)).alias("form_xg_against"),
+        F.coalesce(c("_prev_sum__gf"), F.lit(0)).cast("bigint").alias("form_goals_for"),
+        F.coalesce(c("_prev_sum__ga"), F.lit(0)).cast("bigint").alias("form_goals_against"))

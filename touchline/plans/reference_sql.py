@@ -468,6 +468,27 @@ WINDOW w AS (PARTITION BY team_id, competition_id, season
              ORDER BY match_date, matchday, match_id, side
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+XG_FORM_SQL = CHAIN + """
+SELECT team_id, competition_id, season, match_id, match_date, side,
+       CAST(count(*) OVER w AS INTEGER) AS form_matches,
+       CAST(coalesce(sum(CASE WHEN xg_for IS NOT NULL THEN 1 ELSE 0 END) OVER w, 0) AS INTEGER)
+         AS form_xg_matches,
+       coalesce(sum(coalesce(xg_for, 0)) OVER w, 0) AS form_xg_for,
+       coalesce(sum(coalesce(xg_against, 0)) OVER w, 0) AS form_xg_against,
+       CAST(coalesce(sum(coalesce(goals_for, 0)) OVER w, 0) AS BIGINT) AS form_goals_for,
+       CAST(coalesce(sum(coalesce(goals_against, 0)) OVER w, 0) AS BIGINT) AS form_goals_against
+FROM (SELECT home_team_id AS team_id, 'home' AS side, match_id, match_date, season, matchday,
+             competition_id, home_goals AS goals_for, away_goals AS goals_against,
+             home_xg AS xg_for, away_xg AS xg_against FROM fct
+      UNION ALL
+      SELECT away_team_id, 'away', match_id, match_date, season, matchday, competition_id,
+             away_goals, home_goals, away_xg, home_xg FROM fct)
+WHERE team_id IS NOT NULL AND season IS NOT NULL AND competition_id IS NOT NULL
+  AND match_date IS NOT NULL
+WINDOW w AS (PARTITION BY team_id, competition_id, season
+             ORDER BY match_date, matchday, match_id, side
+             ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ingest_matches": INGEST_MATCHES_SQL,
@@ -512,4 +533,5 @@ REFERENCE_SQL = {
     "provider_download_log": PROVIDER_DOWNLOAD_LOG_SQL,
     "dedupe_xg_feed": DEDUPE_XG_FEED_SQL,
     "points_progression": POINTS_PROGRESSION_SQL,
+    "xg_form": XG_FORM_SQL,
 }
