@@ -200,7 +200,7 @@ def league_balance_check(stats: DataFrame) -> DataFrame:
     return sums.withColumn("balanced", balanced)
 
 
-def rolling_form(log: DataFrame, n: int = 5, days_per_block: int = 28) -> DataFrame:
+def rolling_form(log: DataFrame, n: int = 5, days_per_block: int = 1) -> DataFrame:
     """Each team's points and matches from its previous n matches in the
     same competition and season, going into every match.
 
@@ -245,7 +245,7 @@ def head_to_head(fct: DataFrame) -> DataFrame:
                  F.sum(F.when(home_is_a, ag).otherwise(hg)).cast("bigint").alias("team_b_goals")))
 
 
-def points_progression(log: DataFrame, days_per_block: int = 28) -> DataFrame:
+def points_progression(log: DataFrame, days_per_block: int = 1) -> DataFrame:
     """Each team's running record through a competition-season: after every
     match, matches played, points and goal difference so far (the data
     behind a title-race chart).
@@ -268,7 +268,7 @@ def points_progression(log: DataFrame, days_per_block: int = 28) -> DataFrame:
         F.col("running__gd").cast("bigint").alias("goal_difference"))
 
 
-def xg_form(fct: DataFrame, n: int = 5, days_per_block: int = 28) -> DataFrame:
+def xg_form(fct: DataFrame, n: int = 5, days_per_block: int = 1) -> DataFrame:
     """Each team's expected goals for and against over its previous n
     matches in the same competition and season, going into every match,
     beside the goals actually scored and conceded over the same matches.
