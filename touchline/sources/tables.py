@@ -38,7 +38,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     df = spark.read.parquet(path)
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
+    splits = df.rdd.getNumPartitions()
+    if splits * 2 <= slots and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
         df = df.repartition(slots)
     return df
 
