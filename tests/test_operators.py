@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import types as T
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -97,3 +100,29 @@ def test_blocked_rank_and_previous_rows_equal_plain_windows(spark):
     cols = ["g", "mid", "rk", "_prev_count", "_prev_sum"]
     assert sorted(map(tuple, framed.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, plain.select(*cols).collect()), key=repr)
+
+
+def test_projection_helpers(spark):
+    from touchline.operators.projections import (filter_missing, filter_scope, keep_columns,
+                                                 preview, tag_source)
+    df = spark.createDataFrame([("2023/24", "A", ""), ("2023/24", "B", None), ("2022/23", "C", "x"),
+                                ("2023/24", "D", "NaT")], "season string, team string, note string")
+    assert keep_columns(df, ["team", "zzz"], strict=False).columns == ["team"]
+    with pytest.raises(ValueError):
+        keep_columns(df, ["team", "zzz"])
+    assert tag_source(df, league="L").select("league").distinct().first()[0] == "L"
+    assert filter_scope(df, season="2023/24", team=None).count() == 3
+    assert sorted(r.team for r in filter_missing(df, "note").collect()) == ["A", "B", "D"]
+    assert [r.team for r in filter_missing(df, "note", missing=False).collect()] == ["C"]
+    assert [r.team for r in preview(df, [F.desc("team")], 2).collect()] == ["D", "C"]
+
+
+def test_append_matches_columns_by_name(spark, scratch):
+    from touchline.sources.storage import TableStore
+    store = TableStore(spark, scratch)
+    store.create("t", T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())]))
+    store.append("t", spark.createDataFrame([("x", 1)], "b string, a long"))
+    store.append("t", spark.createDataFrame([(2,)], "a long"))
+    assert sorted(map(tuple, store.read("t").collect()), key=repr) == sorted([(1, "x"), (2, None)], key=repr)
+    with pytest.raises(ValueError):
+        store.append("t", spark.createDataFrame([(3, 1)], "a long, c int"))

@@ -91,6 +91,22 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def append(self, name: str, df: DataFrame) -> str:
+        """Append rows to the current version, matching columns by name:
+        columns the table has but ``df`` lacks become NULL; a column the
+        table does not have is an error. No de-duplication."""
+        current = self.current(name)
+        schema = self.spark.read.parquet(current).schema
+        unknown = [c for c in df.columns if c not in schema.fieldNames()]
+        if unknown:
+            raise ValueError(f"columns not in {name}: {unknown}")
+        from pyspark.sql import functions as F
+        conformed = df.select(*[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields])
+        conformed.write.mode("append").parquet(current)
+        return current
+
     def create(self, name: str, schema: StructType) -> str:
         """Drop-and-recreate: an empty version with the declared schema."""
         return self.write(name, self.spark.createDataFrame([], schema))
