@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-from touchline.operators.lookups import standardize_team_names
 from touchline.plans import warehouse, xg
 from touchline.plans.ingest import ingest_matches
 
