@@ -117,7 +117,8 @@ class XgEnrichmentSink:
 
 def run_stream_xg_enrichment(spark: SparkSession, match_rows_path: str, xg_rows_path: str,
                              aliases: DataFrame, folder: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Process every available result line and xG record; returns the
     enriched rows so far. A later call resumes from the checkpoint."""
     lines, _ = parquet_stream(spark, match_rows_path, max_files_per_trigger)
@@ -136,7 +137,7 @@ def run_stream_xg_enrichment(spark: SparkSession, match_rows_path: str, xg_rows_
                                       F.lit(None).cast("int").alias("away_goals"),
                                       F.lit(None).cast("string").alias("result"),
                                       "home_xg", "away_xg")))
-    sink = XgEnrichmentSink(spark, f"{folder}/tables")
+    sink = XgEnrichmentSink(spark, f"{folder}/tables", buckets)
     query = (unified.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
              .foreachBatch(sink.apply).trigger(availableNow=True).start())
     query.awaitTermination()
