@@ -44,3 +44,20 @@ def test_load_report_statuses(spark):
                    "La_Liga/La_Liga_2425.csv": ("La Liga", "empty", 0),
                    "Serie_A/Serie_A_2324.csv": ("Serie A", "failed", 0),
                    "Serie_A/Serie_A_2425.csv": ("Serie A", "loaded", 0)}
+
+
+def test_key_collisions_and_teams_in_many_leagues(spark):
+    from touchline.plans.quality import team_key_collisions, teams_in_many_leagues
+    from touchline.plans.warehouse import dim_teams
+    # Made-up staging rows: case and spacing variants, and a team in two leagues.
+    stg = spark.createDataFrame([
+        ("L One", "2022/23", "A B", "Cee"), ("L One", "2023/24", "a_b", "Cee"),
+        ("L Two", "2023/24", "Cee", "A b"), ("L Two", "2021/22", "Dee", None),
+        ("L One", None, "Dee", "Cee"),
+    ], "league string, season string, home_team string, away_team string")
+    collisions = {r.team_id: (r.n_names, r.team_names)
+                  for r in team_key_collisions(dim_teams(stg)).collect()}
+    assert collisions == {"a_b": (3, ["A B", "A b", "a_b"])}
+    many = {r.team_name: (r.leagues, r.latest_league, r.max_league)
+            for r in teams_in_many_leagues(stg).collect()}
+    assert many == {"Cee": (["L One", "L Two"], "L Two", "L Two")}
