@@ -489,6 +489,20 @@ WINDOW w AS (PARTITION BY team_id, competition_id, season
              ORDER BY match_date, matchday, match_id, side
              ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
 
+ALIAS_USAGE_SQL = CHAIN + """
+SELECT a.alias, a.team_name,
+       (SELECT count(*) FROM raw r WHERE r.home_team = a.alias OR r.away_team = a.alias) AS used_rows,
+       EXISTS (SELECT 1 FROM xg x WHERE x.home_team = a.team_name OR x.away_team = a.team_name)
+         AS target_in_xg
+FROM team_aliases a"""
+
+XG_ROWS_WITHOUT_MATCH_SQL = CHAIN + f"""
+SELECT f.xg_id, f.fetched_at, f.date, f.home_team, f.away_team, f.league, f.season
+FROM ({_xg_select("xg_id, fetched_at, is_result, ", "xg_rows")}) f
+WHERE f.is_result = 'True'
+  AND NOT EXISTS (SELECT 1 FROM std s WHERE s.date = f.date AND s.home_team = f.home_team
+                                        AND s.away_team = f.away_team)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ingest_matches": INGEST_MATCHES_SQL,
@@ -534,4 +548,6 @@ REFERENCE_SQL = {
     "dedupe_xg_feed": DEDUPE_XG_FEED_SQL,
     "points_progression": POINTS_PROGRESSION_SQL,
     "xg_form": XG_FORM_SQL,
+    "alias_usage": ALIAS_USAGE_SQL,
+    "xg_rows_without_match": XG_ROWS_WITHOUT_MATCH_SQL,
 }
