@@ -503,6 +503,19 @@ WHERE f.is_result = 'True'
   AND NOT EXISTS (SELECT 1 FROM std s WHERE s.date = f.date AND s.home_team = f.home_team
                                         AND s.away_team = f.away_team)"""
 
+PROVIDER_SCORE_REVISIONS_SQL = f"""
+SELECT src_path, date_text, home_team, away_team, n_downloads, n_versions,
+       {_int("latest['h']")} AS latest_home_goals, {_int("latest['a']")} AS latest_away_goals
+FROM (SELECT src_path, Date AS date_text, HomeTeam AS home_team, AwayTeam AS away_team,
+             count(DISTINCT download_id) AS n_downloads,
+             count(DISTINCT {{'h': FTHG, 'a': FTAG}}) AS n_versions,
+             arg_max_null({{'h': FTHG, 'a': FTAG}}, (downloaded_at, download_id)) AS latest
+      FROM provider_rows
+      WHERE src_path IS NOT NULL AND Date IS NOT NULL AND HomeTeam IS NOT NULL
+        AND AwayTeam IS NOT NULL
+      GROUP BY src_path, Date, HomeTeam, AwayTeam)
+WHERE n_versions > 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "ingest_matches": INGEST_MATCHES_SQL,
@@ -550,4 +563,5 @@ REFERENCE_SQL = {
     "xg_form": XG_FORM_SQL,
     "alias_usage": ALIAS_USAGE_SQL,
     "xg_rows_without_match": XG_ROWS_WITHOUT_MATCH_SQL,
+    "provider_score_revisions": PROVIDER_SCORE_REVISIONS_SQL,
 }
