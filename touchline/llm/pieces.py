@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 SPACE = (r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}"
          r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
 CUT = "\x00"
-SLICE_BYTES = 16 << 20        # text cut and encoded at a time
-KNOWN_PIECES = 3_000_000      # pieces remembered between slices, per process
+SLICE_BYTES = 4 << 20         # text cut and encoded at a time
+KNOWN_PIECES = 1_000_000      # pieces remembered between slices, per process
 # A Latin word and the punctuation right after it: two tokens' worth of text
 # for a byte-level pre-tokenizer.
 PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
@@ -140,6 +140,7 @@ class PieceEncoder:
         for a, b in batches_by_size(texts):
             codes, counts = self._looked_up(texts[a:b])
             yield self.known_ids.take(pa.array(codes)).flatten().to_numpy(), counts
+            pa.default_memory_pool().release_unused()
 
 
 _encoders: dict[str, PieceEncoder] = {}
