@@ -16,6 +16,8 @@ still spread over many tasks.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,8 +26,6 @@ from pyspark.sql import functions as F
 from touchline.llm.common import read_texts, spare_name, stored, tokenizer_file
 from touchline.llm.pieces import encoder, shared_definition
 
-PIECES_PER_GROUP = 50_000     # pieces numbered by one task at a time
-
 
 def best_fit_patterns(counts: dict[int, int], tokens: int, documents: int, attention: int,
                       weights=(1.0, 0.1, 0.1), score: str = "dot"):
@@ -101,7 +101,8 @@ def pack(pieces: DataFrame, tokens: int = 1024, documents: int | None = None,
     sized = F.coalesce(F.col(length), F.lit(0)).cast("bigint")
     salt, rank, base, spot = (spare_name(pieces, n) for n in ("salt", "rank", "base", "spot"))
     kept = stored(pieces.withColumn(salt, (F.rand(7) * (1 << 62)).cast("bigint")))
-    group = F.pmod(F.col(salt), F.lit(kept.count() // PIECES_PER_GROUP + 1))
+    # As many groups as pieces in a group, so neither outgrows a task.
+    group = F.pmod(F.col(salt), F.lit(isqrt(kept.count()) + 1))
 
     # The histogram: one row per length and group, summed up per length.
     sizes = kept.groupBy(sized.alias("n"), group.alias("g")).count()
