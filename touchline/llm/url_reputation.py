@@ -73,7 +73,7 @@ def _strength(rows: DataFrame, mean: str) -> float:
         F.sum((F.col("n") - 1) * chance).alias("most")).first()
     if not found["most"]:
         return 1.0
-    alike = min(max(found["beyond"] / found["most"], 1e-4), 0.99)
+    alike = min(max(found["beyond"] / found["most"], 1e-4), 1 / 3)
     return 1 / alike - 1
 
 
