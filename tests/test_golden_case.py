@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from touchline.plans import warehouse, xg
+from touchline.plans import analytics, warehouse, xg
 from touchline.plans.ingest import ingest_matches
 
 from helpers import match_rows, xg_row, xg_rows
@@ -90,3 +90,17 @@ def test_no_join_in_team_season_stats(spark, golden):
     plan = stats._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_standings_by_hand(golden):
+    rows = analytics.league_table(golden["stats"], golden["dim_teams"], golden["dim_competitions"],
+                                  "2023/24", "Test League").collect()
+    assert [tuple(r) for r in rows] == [("Alpha FC", 3, 2, 1, 0, 7, 3), ("Beta Town", 2, 0, 1, 1, 1, -2),
+                                        ("Gamma", 1, 0, 0, 1, 0, -1)]
+
+
+def test_overperformers_by_hand(golden):
+    rows = analytics.xg_overperformers(golden["stats"], golden["dim_teams"], golden["dim_competitions"],
+                                       "2023/24", 1).collect()
+    assert [(r.team_name, r.goals_for, r.expected_goals, r.xg_overperformance) for r in rows] == [
+        ("Alpha FC", 4, 2.75, 1.25)]

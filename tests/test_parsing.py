@@ -49,6 +49,9 @@ def test_printed_dict_cells(spark):
                             "{'h': 'x', 'a': '1'}"])
     got = goals.select(dict_int("v", "h"), dict_int("v", "a"), dict_is_none("v", "h")).collect()
     assert [tuple(r) for r in got] == [(2, 0, False), (1, 3, False), (None, None, True), (None, 1, False)]
+    mixed = one_col(spark, ["{'h': '2', 'a': None}", "{'title': 'None, Alpha FC', 'short_title': None}"])
+    assert [tuple(r) for r in mixed.select(dict_int("v", "h"), dict_text("v", "title")).collect()] == [
+        (2, None), (None, "None, Alpha FC")]
     xgs = one_col(spark, ["{'h': '1.534120', 'a': '0.250000'}", "{'h': 0.7, 'a': 2}"])
     assert [tuple(r) for r in xgs.select(dict_double("v", "h"), dict_double("v", "a")).collect()] == [
         (1.53412, 0.25), (0.7, 2.0)]

@@ -39,15 +39,6 @@ def duck(request, data_dir):
     return con, root
 
 
-# The team-season fact does not fix rows whose key has a NULL part (the
-# SQL's full join keeps the two sides apart there); compare the rest.
-COMPLETE_KEYS = {"fct_team_season_stats": 3, "season_stats": 3}
-
-
-def complete(rows, n_keys):
-    return [r for r in rows if all(v is not None for v in r[:n_keys])]
-
-
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, duck, name):
     con, root = duck
@@ -55,6 +46,4 @@ def test_job_matches_reference_sql(spark, duck, name):
     got = getattr(jobs, name)(spark, root)
     assert len(got.columns) == len(con.execute(REFERENCE_SQL[name]).description)
     got_rows = got.collect()
-    if name in COMPLETE_KEYS:
-        got_rows, expected = complete(got_rows, COMPLETE_KEYS[name]), complete(expected, COMPLETE_KEYS[name])
     assert as_rows(got_rows) == as_rows(expected)

@@ -87,10 +87,14 @@ def kickoff_is_readable(text) -> Column:
 # {'h': '2', 'a': 0}: single- or double-quoted strings, numbers quoted or
 # bare, and the bare token None. The JSON reader accepts single quotes, so a
 # cell is parsed once into a struct of text fields (a number's text is kept
-# as written); a cell it cannot read, such as one holding None, gives NULL.
+# as written). A bare None after a key becomes a JSON null first, so the other
+# keys stay readable; a cell the reader cannot read gives NULL.
+_BARE_NONE = r"""([{,]\s*['"]\w+['"]\s*:\s*)None(?=\s*[,}])"""
+
+
 def dict_cell(cell, fields: tuple[str, ...]) -> Column:
     schema = ", ".join(f"`{f}` string" for f in fields)
-    return F.from_json(_col(cell), schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return F.from_json(F.regexp_replace(_col(cell), _BARE_NONE, "$1null"), schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
 
 
 def dict_text(cell, key: str) -> Column:

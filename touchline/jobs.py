@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.pipeline import Pipeline
-from touchline.plans import analytics, ingest, provider, quality, xg
+from touchline.plans import analytics, ingest, provider, quality, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
 from touchline.session import checkpoint_root, materialize, run_folder
 from touchline.sources.storage import TableStore
@@ -144,8 +144,10 @@ def alias_usage(spark: SparkSession, root: str) -> DataFrame:
 # Warehouse models
 # ---------------------------------------------------------------------------
 def stg_matches(spark: SparkSession, root: str, built_at: dt.datetime | None = None) -> DataFrame:
-    """The staging rows, published as the temporary view ``stg_matches``."""
-    Pipeline(spark, root, built_at).stg.createOrReplaceTempView("stg_matches")
+    """The staging rows, published as the temporary view ``stg_matches`` over
+    the landed tables: nothing is stored."""
+    p = Pipeline(spark, root, built_at)
+    warehouse.stg_matches(p.enriched, p.built_at).createOrReplaceTempView("stg_matches")
     return spark.table("stg_matches")
 
 
@@ -185,7 +187,6 @@ def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None
     published as a view, so its window runs once for all four marts; the
     team-season fact is computed from the stored match fact.
     """
-    from touchline.plans import warehouse
     built_at = built_at or DEFAULT_BUILT_AT
     store = store or warehouse_store(spark, root)
     checkpoint_root(spark)

@@ -1,8 +1,7 @@
-"""Joins against small lookup tables (team aliases, league codes).
+"""Joins against lookup tables (team aliases, league codes).
 
-A lookup is broadcast only after its row count is checked against a bound;
-a larger one falls back to an ordinary shuffle join, which adaptive execution
-may still turn into a broadcast from measured sizes.
+No side is forced to be broadcast: Spark broadcasts a lookup when its measured
+size allows it, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -10,23 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """``F.broadcast(lookup)`` when it holds at most ``max_rows`` rows."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
 
 def standardize_team_names(df: DataFrame, aliases: DataFrame,
-                           cols: tuple[str, ...] = ("home_team", "away_team"),
-                           max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
+                           cols: tuple[str, ...] = ("home_team", "away_team")) -> DataFrame:
     """Replace each name equal to an alias (whole value, case and blanks
     significant) with its full name; one pass, no chains; others unchanged."""
-    lookup = bounded_broadcast(
-        aliases.select(F.col("alias").alias("_alias"), F.col("team_name").alias("_full")),
-        max_rows)
+    lookup = aliases.select(F.col("alias").alias("_alias"), F.col("team_name").alias("_full"))
     out = df
     for c in cols:
         renamed = lookup.select(F.col("_alias").alias(f"_alias_{c}"), F.col("_full").alias(f"_full_{c}"))

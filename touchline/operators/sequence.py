@@ -54,7 +54,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], seq_col: str,
     order = [F.col(seq_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_cols]
     within = Window.partitionBy(*keys).orderBy(*order)
     return (blocked.join(offsets, keys)
-            .withColumn(out_col, (F.col("_block_offset") + F.row_number().over(within)).cast("int"))
+            .withColumn(out_col, F.col("_block_offset") + F.row_number().over(within))
             .drop(*keys, "_block_offset"))
 
 
@@ -111,8 +111,7 @@ def previous_rows_aggregate(ranked: DataFrame, group_cols: list[str], rank_col:
     each row's frame lies inside its own block and the window runs per
     (group, block): no task holds more than one block of one group.
     """
-    if block_rows < n:
-        raise ValueError("block_rows must be at least n")
+    block_rows = max(block_rows, n)
     single = isinstance(value_cols, str)
     values = [value_cols] if single else list(value_cols)
     r = F.col(rank_col) - 1

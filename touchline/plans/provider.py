@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.keys import season_label
 from touchline.functions.parsing import parse_date, parse_double, parse_int
-from touchline.operators.lookups import bounded_broadcast
 
 # Seasons the provider publishes, as its file-name codes.
 SEASON_CODES = ("1718", "1819", "1920", "2021", "2122", "2223", "2324", "2425")
@@ -107,7 +106,7 @@ def clean_provider_feed(provider_rows: DataFrame, league_codes: DataFrame) -> Da
     league up from the code and labels the season from the path.
     """
     latest = provider_rows.join(latest_downloads(provider_rows), ["src_path", "download_id"], "left_semi")
-    codes = bounded_broadcast(league_codes.select(F.col("code").alias("Div"), F.col("league")))
+    codes = league_codes.select(F.col("code").alias("Div"), F.col("league"))
     rows = latest.join(codes, "Div", "left").dropDuplicates(["src_path", "src_line"])
     typed = {
         "date": parse_date("Date", PROVIDER_DATE_FORMATS),

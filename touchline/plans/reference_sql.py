@@ -145,66 +145,6 @@ dim_competitions AS (
                      WHEN 'Ligue 1' THEN 'France' END AS country,
          {BUILT_AT} AS _created_at
   FROM (SELECT DISTINCT league FROM stg)),
-home AS (
-  SELECT home_team_id AS team_id, season, competition_id, count(*) AS m,
-         count_if(result = 'H') AS w, count_if(result = 'D') AS d, count_if(result = 'A') AS l,
-         sum(coalesce(home_goals, 0)) AS gf, sum(coalesce(away_goals, 0)) AS ga,
-         sum(coalesce(home_xg, 0)) AS xf, sum(coalesce(away_xg, 0)) AS xa,
-         sum(coalesce(home_shots, 0)) AS sf, sum(coalesce(away_shots, 0)) AS sa,
-         sum(coalesce(home_shots_on_target, 0)) AS tf, sum(coalesce(away_shots_on_target, 0)) AS ta
-  FROM fct GROUP BY ALL),
-away AS (
-  SELECT away_team_id AS team_id, season, competition_id, count(*) AS m,
-         count_if(result = 'A') AS w, count_if(result = 'D') AS d, count_if(result = 'H') AS l,
-         sum(coalesce(away_goals, 0)) AS gf, sum(coalesce(home_goals, 0)) AS ga,
-         sum(coalesce(away_xg, 0)) AS xf, sum(coalesce(home_xg, 0)) AS xa,
-         sum(coalesce(away_shots, 0)) AS sf, sum(coalesce(home_shots, 0)) AS sa,
-         sum(coalesce(away_shots_on_target, 0)) AS tf, sum(coalesce(home_shots_on_target, 0)) AS ta
-  FROM fct GROUP BY ALL),
-totals AS (
-  SELECT coalesce(h.team_id, a.team_id) AS team_id, coalesce(h.season, a.season) AS season,
-         coalesce(h.competition_id, a.competition_id) AS competition_id,
-         coalesce(h.m, 0) AS hm, coalesce(a.m, 0) AS am,
-         coalesce(h.w, 0) AS hw, coalesce(h.d, 0) AS hd, coalesce(h.l, 0) AS hl,
-         coalesce(a.w, 0) AS aw, coalesce(a.d, 0) AS ad, coalesce(a.l, 0) AS al,
-         coalesce(h.gf, 0) AS hgf, coalesce(a.gf, 0) AS agf,
-         coalesce(h.gf, 0) + coalesce(a.gf, 0) AS gf, coalesce(h.ga, 0) + coalesce(a.ga, 0) AS ga,
-         coalesce(h.xf, 0) + coalesce(a.xf, 0) AS xf, coalesce(h.xa, 0) + coalesce(a.xa, 0) AS xa,
-         coalesce(h.sf, 0) + coalesce(a.sf, 0) AS sf, coalesce(h.sa, 0) + coalesce(a.sa, 0) AS sa,
-         coalesce(h.tf, 0) + coalesce(a.tf, 0) AS tf, coalesce(h.ta, 0) + coalesce(a.ta, 0) AS ta
-  FROM home h FULL OUTER JOIN away a
-    ON h.team_id = a.team_id AND h.season = a.season AND h.competition_id = a.competition_id),
-stats AS (
-  SELECT team_id, season, competition_id,
-         CAST(hm + am AS BIGINT) AS matches_played, CAST(hm AS BIGINT) AS home_matches,
-         CAST(am AS BIGINT) AS away_matches, CAST(hw + aw AS BIGINT) AS wins,
-         CAST(hd + ad AS BIGINT) AS draws, CAST(hl + al AS BIGINT) AS losses,
-         CAST(3 * (hw + aw) + hd + ad AS BIGINT) AS total_points,
-         CAST(hw AS BIGINT) AS home_wins, CAST(hd AS BIGINT) AS home_draws,
-         CAST(hl AS BIGINT) AS home_losses, CAST(3 * hw + hd AS BIGINT) AS home_points,
-         CAST(aw AS BIGINT) AS away_wins, CAST(ad AS BIGINT) AS away_draws,
-         CAST(al AS BIGINT) AS away_losses, CAST(3 * aw + ad AS BIGINT) AS away_points,
-         CAST(gf AS BIGINT) AS goals_for, CAST(ga AS BIGINT) AS goals_against,
-         CAST(gf - ga AS BIGINT) AS goal_difference,
-         CAST(hgf AS BIGINT) AS home_goals_for, CAST(agf AS BIGINT) AS away_goals_for,
-         {rounded_ratio('gf', 'hm + am', 2)} AS goals_for_per_match,
-         {rounded_ratio('ga', 'hm + am', 2)} AS goals_against_per_match,
-         {rounded_ratio('3 * (hw + aw) + hd + ad', 'hm + am', 2)} AS points_per_match,
-         xf AS xg_for, xa AS xg_against,
-         round(xf - xa, 2) AS xg_difference,
-         round(xf / (hm + am), 2) AS xg_for_per_match,
-         round(xa / (hm + am), 2) AS xg_against_per_match,
-         round(gf - xf, 2) AS xg_overperformance,
-         round((gf - xf) / (hm + am), 2) AS xg_overperformance_per_match,
-         CAST(sf AS BIGINT) AS shots_for, CAST(sa AS BIGINT) AS shots_against,
-         CAST(tf AS BIGINT) AS shots_on_target_for, CAST(ta AS BIGINT) AS shots_on_target_against,
-         {rounded_ratio('tf', 'sf', 1, 100)} AS shot_accuracy_pct,
-         {rounded_ratio('gf', 'tf', 1, 100)} AS conversion_rate_pct,
-         CASE WHEN hm > 0 AND am > 0 THEN
-           {rounded_ratio('(3 * hw + hd) * am - (3 * aw + ad) * hm', 'hm * am', 2)} END
-           AS home_advantage_ppg,
-         {BUILT_AT} AS _created_at
-  FROM totals),
 team_log AS (
   SELECT home_team_id AS team_id, 'home' AS side, match_id, match_date, season, matchday,
          competition_id, home_goals AS goals_for, away_goals AS goals_against,
@@ -221,23 +161,8 @@ STG_MATCHES_SQL = CHAIN + "SELECT * FROM stg"
 DIM_TEAMS_SQL = CHAIN + "SELECT * FROM dim_teams"
 DIM_COMPETITIONS_SQL = CHAIN + "SELECT * FROM dim_competitions"
 FCT_MATCHES_SQL = CHAIN + "SELECT * FROM fct"
-FCT_TEAM_SEASON_STATS_SQL = CHAIN + "SELECT * FROM stats"
 TEAM_MATCH_LOG_SQL = CHAIN + "SELECT * FROM team_log"
 
-LEAGUE_TABLE_SQL = CHAIN + """
-SELECT t.team_name, s.matches_played, s.wins, s.draws, s.losses, s.total_points, s.goal_difference
-FROM stats s JOIN dim_teams t USING (team_id) JOIN dim_competitions c USING (competition_id)
-WHERE s.season = '2023/24' AND c.competition_name = 'Premier League'
-ORDER BY s.total_points DESC, s.goal_difference DESC, t.team_name"""
-
-XG_OVERPERFORMERS_SQL = CHAIN + """
-SELECT t.team_name, c.competition_name, s.season, s.goals_for, round(s.xg_for, 2) AS expected_goals,
-       s.xg_overperformance,
-       CASE WHEN s.xg_overperformance > 5 THEN 'Clinical finishers'
-            WHEN s.xg_overperformance < -5 THEN 'Wasteful' ELSE 'As expected' END AS finishing_quality
-FROM stats s JOIN dim_teams t USING (team_id) JOIN dim_competitions c USING (competition_id)
-WHERE s.season = '2023/24'
-ORDER BY s.xg_overperformance DESC, t.team_name, c.competition_name LIMIT 10"""
 
 HOME_ADVANTAGE_SQL = CHAIN + f"""
 SELECT competition_name,
@@ -275,15 +200,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY league ORDER BY load_seq, home_x
       FROM enriched WHERE home_xg IS NOT NULL)
 WHERE r = 1 ORDER BY league LIMIT 5"""
 
-SEASON_STATS_SQL = CHAIN + "SELECT * FROM stats WHERE season = '2023/24'"
-
-ALL_STANDINGS_SQL = CHAIN + """
-SELECT competition_id, season, team_id,
-       CAST(row_number() OVER (PARTITION BY competition_id, season
-            ORDER BY total_points DESC, goal_difference DESC, goals_for DESC, team_id) AS INTEGER)
-         AS position,
-       matches_played, total_points, goal_difference, goals_for
-FROM stats WHERE team_id IS NOT NULL AND season IS NOT NULL AND competition_id IS NOT NULL"""
 
 LEAGUE_SEASON_SUMMARY_SQL = CHAIN + f"""
 SELECT m.league, m.season, m.matches, coalesce(t.teams, 0) AS teams,
@@ -301,14 +217,6 @@ LEFT JOIN (SELECT league, season, count(DISTINCT team_name) AS teams FROM appear
            WHERE team_name IS NOT NULL GROUP BY league, season) t
   ON m.league = t.league AND m.season IS NOT DISTINCT FROM t.season"""
 
-LEAGUE_BALANCE_CHECK_SQL = CHAIN + """
-SELECT competition_id, season, CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(losses) AS BIGINT) AS losses,
-       CAST(sum(draws) AS BIGINT) AS draws, CAST(sum(goals_for) AS BIGINT) AS goals_for,
-       CAST(sum(goals_against) AS BIGINT) AS goals_against,
-       CAST(sum(total_points) AS BIGINT) AS total_points,
-       sum(wins) = sum(losses) AND sum(goals_for) = sum(goals_against) AND sum(draws) % 2 = 0 AS balanced
-FROM stats WHERE competition_id IS NOT NULL AND season IS NOT NULL
-GROUP BY competition_id, season"""
 
 HEAD_TO_HEAD_SQL = CHAIN + """
 SELECT competition_id, least(home_team_id, away_team_id) AS team_a,
@@ -525,19 +433,13 @@ REFERENCE_SQL = {
     "dim_teams": DIM_TEAMS_SQL,
     "dim_competitions": DIM_COMPETITIONS_SQL,
     "fct_matches": FCT_MATCHES_SQL,
-    "fct_team_season_stats": FCT_TEAM_SEASON_STATS_SQL,
     "team_match_log": TEAM_MATCH_LOG_SQL,
-    "league_table": LEAGUE_TABLE_SQL,
-    "xg_overperformers": XG_OVERPERFORMERS_SQL,
     "home_advantage": HOME_ADVANTAGE_SQL,
     "top_home_scorers": TOP_HOME_SCORERS_SQL,
     "average_shots": AVERAGE_SHOTS_SQL,
     "xg_coverage": XG_COVERAGE_SQL,
     "xg_samples": XG_SAMPLES_SQL,
-    "season_stats": SEASON_STATS_SQL,
-    "all_standings": ALL_STANDINGS_SQL,
     "league_season_summary": LEAGUE_SEASON_SUMMARY_SQL,
-    "league_balance_check": LEAGUE_BALANCE_CHECK_SQL,
     "head_to_head": HEAD_TO_HEAD_SQL,
     "last_matches_per_team": LAST_MATCHES_PER_TEAM_SQL,
     "rolling_form": ROLLING_FORM_SQL,
