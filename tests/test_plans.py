@@ -4,8 +4,10 @@ independence and repeatable builds."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline import jobs
+from touchline.functions.metrics import product
 from touchline.pipeline import Pipeline
 from touchline.plans import analytics
 
@@ -30,6 +32,21 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert scans and all("odds_home" not in s and "home_shots" not in s for s in scans)
 
 
+@pytest.mark.parametrize("name", ["league_table", "season_stats", "home_advantage"])
+def test_season_filter_reaches_the_landed_rows(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"), season="2023/24")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert any("match_rows.parquet" in s and "EqualTo(season,2023/24)" in s for s in scans)
+    assert all("/touchline/" not in s for s in scans)      # nothing was stored on the way
+
+
+def test_products_of_large_sums_do_not_overflow(spark):
+    big = 2 ** 62
+    df = spark.range(1).select(product(F.lit(big), F.lit(4)).alias("p"))
+    assert int(df.first().p) == 4 * big
+
+
 def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 

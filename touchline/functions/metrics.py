@@ -41,6 +41,11 @@ def ratio(num, den, digits: int, scale: int = 1) -> Column:
     return F.round(F.try_divide(num.cast("double"), _col(den).cast("double")), digits)
 
 
+def product(a, b) -> Column:
+    """``a * b`` of two bigints, as a decimal that can't overflow."""
+    return _col(a).cast("decimal(19,0)") * _col(b).cast("decimal(19,0)")
+
+
 def round_half_away(value, digits: int) -> Column:
     return F.round(_col(value).cast("double"), digits)
 

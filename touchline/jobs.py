@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.pipeline import Pipeline
 from touchline.plans import analytics, ingest, provider, quality, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
-from touchline.session import checkpoint_root, materialize, run_folder
+from touchline.session import checkpoint_root, materialize, run_folder, scratch_folder
 from touchline.sources.storage import TableStore
 from touchline.sources.tables import Landing
 
@@ -123,7 +123,8 @@ def goal_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matches_without_xg(spark: SparkSession, root: str) -> DataFrame:
-    return xg.matches_without_xg(Pipeline(spark, root).joined)
+    p = Pipeline(spark, root)
+    return xg.matches_without_xg(p.standardized, p.xg_clean)
 
 
 def xg_rows_without_match(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +167,8 @@ def dim_competitions(spark: SparkSession, root: str, built_at: dt.datetime | Non
 
 
 def fct_matches(spark: SparkSession, root: str, built_at: dt.datetime | None = None) -> DataFrame:
-    return _stored(spark, root, "fct_matches", Pipeline(spark, root, built_at).fct_matches)
+    with scratch_folder(spark, "fct_matches") as folder:
+        return _stored(spark, root, "fct_matches", Pipeline(spark, root, built_at, scratch=folder).fct_matches)
 
 
 def fct_team_season_stats(spark: SparkSession, root: str,
@@ -183,19 +185,18 @@ def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None
     """Build staging, dimensions and facts in dependency order with one
     build time, then run every declared check on the stored tables.
 
-    Staging is written once (to the shared checkpoint folder) and
-    published as a view, so its window runs once for all four marts; the
+    The marts read staging rows that are written once and removed at the
+    end; the published view ``stg_matches`` reads the landed tables. The
     team-season fact is computed from the stored match fact.
     """
     built_at = built_at or DEFAULT_BUILT_AT
     store = store or warehouse_store(spark, root)
-    checkpoint_root(spark)
-    p = Pipeline(spark, root, built_at)
-    stg = p.stg
-    stg.createOrReplaceTempView("stg_matches")
-    store.write("dim_teams", warehouse.dim_teams(stg, built_at))
-    store.write("dim_competitions", warehouse.dim_competitions(stg, built_at))
-    store.write("fct_matches", warehouse.fct_matches(stg))
+    stg_matches(spark, root, built_at)
+    with scratch_folder(spark, "build") as folder:
+        stg = Pipeline(spark, root, built_at, scratch=folder).stg
+        store.write("dim_teams", warehouse.dim_teams(stg, built_at))
+        store.write("dim_competitions", warehouse.dim_competitions(stg, built_at))
+        store.write("fct_matches", warehouse.fct_matches(stg))
     store.write("fct_team_season_stats",
                 warehouse.fct_team_season_stats(store.read("fct_matches"), built_at))
     tables = {name: store.read(name) for name in
@@ -231,7 +232,7 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_dates(spark: SparkSession, root: str, season: str = "2023/24",
                   league: str | None = None, limit: int | None = None) -> DataFrame:
-    return quality.missing_dates(Pipeline(spark, root).enriched, season, league, limit)
+    return quality.missing_dates(Pipeline(spark, root).standardized, season, league, limit)
 
 
 def dated_match_count(spark: SparkSession, root: str, season: str = "2023/24",
@@ -257,7 +258,7 @@ def team_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teams_in_many_leagues(spark: SparkSession, root: str) -> DataFrame:
-    return quality.teams_in_many_leagues(Pipeline(spark, root).stg)
+    return quality.teams_in_many_leagues(Pipeline(spark, root).standardized)
 
 
 # ---------------------------------------------------------------------------
@@ -276,7 +277,7 @@ def xg_overperformers(spark: SparkSession, root: str, season: str = "2023/24", k
 
 def home_advantage(spark: SparkSession, root: str, season: str = "2023/24") -> DataFrame:
     p = Pipeline(spark, root)
-    return analytics.home_advantage(p.fct_matches, p.dim_competitions, season)
+    return analytics.home_advantage(p.results, p.dim_competitions, season)
 
 
 def team_form(spark: SparkSession, root: str, season: str = "2023/24", n: int = 5,
@@ -307,7 +308,7 @@ def all_standings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.league_season_summary(Pipeline(spark, root).stg)
+    return analytics.league_season_summary(Pipeline(spark, root).enriched)
 
 
 def last_matches_per_team(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -331,7 +332,7 @@ def xg_form(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.head_to_head(Pipeline(spark, root).fct_matches)
+    return analytics.head_to_head(Pipeline(spark, root).results)
 
 
 # ---------------------------------------------------------------------------

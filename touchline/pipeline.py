@@ -2,9 +2,10 @@
 
 ``Pipeline`` reads the landed tables of one folder and exposes every stage
 (raw matches, enriched matches, staging, dimensions, facts) as a DataFrame
-built on first use. Nothing runs until a query acts on a result, and every
-stage is the same logical plan each time it is used, so Spark reuses the
-shuffles shared by several branches of one query.
+built on first use. Dimensions and team-season statistics need no numbering in
+load order and stay lazy down to the landed tables, so a question about one
+season filters the first scan. Match ids and matchdays do need it; what uses
+them reads staging rows that are written once.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from touchline.sources.tables import Landing
 
 class Pipeline:
     def __init__(self, spark: SparkSession, root: str, built_at: dt.datetime | None = None,
-                 date_formats=STRICT_DATE_FORMATS):
+                 date_formats=STRICT_DATE_FORMATS, scratch: str | None = None):
+        """``scratch`` is the folder for staging rows; by default each
+        pipeline gets a new one below the shared checkpoint folder."""
+        self.scratch = scratch
         self.spark = spark
         self.root = root
         self.land = Landing(spark, root)
@@ -62,44 +66,47 @@ class Pipeline:
     def enriched_stored(self) -> DataFrame:
         """The enriched matches written once; staging numbers rows from the
         stored table, so the parsing and joins above it run once."""
-        return materialize(self.enriched, "enriched_matches")
+        return materialize(self.enriched, "enriched_matches", self.scratch)
 
     # -- modelling -----------------------------------------------------------
     @cached_property
     def stg(self) -> DataFrame:
-        """Staging, materialized once in the shared checkpoint folder.
-
-        Dimensions and facts all derive from it; writing it once means the
-        load-order window and everything below it run once per job, however
-        many branches read it, and a lost executor costs a re-read instead
-        of a recomputation from the raw lines.
-        """
-        return materialize(warehouse.stg_matches(self.enriched_stored, self.built_at), "stg_matches")
+        """Staging rows, written once: the numbering and everything below it
+        run once per job, however many branches read them, and a lost executor
+        costs a re-read instead of a recomputation from the raw lines."""
+        return materialize(warehouse.stg_matches(self.enriched_stored, self.built_at), "stg_matches", self.scratch)
 
     @cached_property
     def dim_teams(self) -> DataFrame:
-        return warehouse.dim_teams(self.stg, self.built_at)
+        return warehouse.dim_teams(self.standardized, self.built_at)
 
     @cached_property
     def dim_competitions(self) -> DataFrame:
-        return warehouse.dim_competitions(self.stg, self.built_at)
+        return warehouse.dim_competitions(self.standardized, self.built_at)
 
     @cached_property
-    def fct_matches(self) -> DataFrame:
-        return warehouse.fct_matches(self.stg)
+    def results(self) -> DataFrame:
+        """The match fact without what load order decides."""
+        return warehouse.match_results(self.enriched)
 
     @cached_property
     def stats(self) -> DataFrame:
-        return warehouse.fct_team_season_stats(self.fct_matches, self.built_at)
+        return warehouse.fct_team_season_stats(self.results, self.built_at)
+
+    @cached_property
+    def fct_matches(self) -> DataFrame:
+        return warehouse.fct_matches(self.stg)
 
     @cached_property
     def team_log(self) -> DataFrame:
         return team_match_log(self.fct_matches)
 
     def marts(self) -> dict[str, DataFrame]:
+        """All marts over the stored staging rows, for jobs that read each of
+        them several times."""
         return {
-            "dim_teams": self.dim_teams,
-            "dim_competitions": self.dim_competitions,
+            "dim_teams": warehouse.dim_teams(self.stg, self.built_at),
+            "dim_competitions": warehouse.dim_competitions(self.stg, self.built_at),
             "fct_matches": self.fct_matches,
-            "fct_team_season_stats": self.stats,
+            "fct_team_season_stats": warehouse.fct_team_season_stats(self.fct_matches, self.built_at),
         }

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.metrics import finishing_quality, ratio, round_half_away
+from touchline.functions.metrics import finishing_quality, product, ratio, round_half_away
 from touchline.operators.sequence import (previous_rows_aggregate, rank_within_groups,
                                          running_totals_within_groups)
 from touchline.operators.team_log import expand_sides
@@ -69,7 +69,7 @@ def home_advantage(fct: DataFrame, dim_competitions: DataFrame, season: str = "2
                 "competition_name",
                 ratio("_hs", "_hn", 2).alias("avg_home_goals"),
                 ratio("_as", "_an", 2).alias("avg_away_goals"),
-                ratio(c("_hs") * c("_an") - c("_as") * c("_hn"), c("_hn") * c("_an"), 2)
+                ratio(product("_hs", "_an") - product("_as", "_hn"), product("_hn", "_an"), 2)
                 .alias("home_advantage"),
                 ratio("_hw", "_n", 1, 100).alias("home_win_pct"))
             .orderBy(F.desc_nulls_last("home_advantage"), F.asc("competition_name")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.keys import match_id, natural_key
-from touchline.functions.metrics import league_country, matchday, ratio, round_half_away
+from touchline.functions.metrics import league_country, matchday, product, ratio, round_half_away
 from touchline.operators.sequence import DEFAULT_BLOCK_SIZE, number_within_groups
 from touchline.operators.team_log import expand_sides
 
@@ -91,15 +91,26 @@ def dim_competitions(stg: DataFrame, built_at: dt.datetime | None = None) -> Dat
                     built_at_literal(built_at).alias("_created_at")))
 
 
-def fct_matches(stg: DataFrame) -> DataFrame:
-    """One row per staged match with foreign keys computed from names."""
+def _fact_columns(names) -> list:
     cols = {
         "match_date": F.col("date"),
         "competition_id": natural_key("league"),
         "home_team_id": natural_key("home_team"),
         "away_team_id": natural_key("away_team"),
     }
-    return stg.select(*[cols.get(c, F.col(c)).alias(c) for c in FCT_MATCH_COLUMNS])
+    return [cols.get(c, F.col(c)).alias(c) for c in names]
+
+
+def fct_matches(stg: DataFrame) -> DataFrame:
+    """One row per staged match with foreign keys computed from names."""
+    return stg.select(*_fact_columns(FCT_MATCH_COLUMNS))
+
+
+def match_results(enriched: DataFrame) -> DataFrame:
+    """The match fact without match id, matchday and build time, straight
+    from enriched matches: no row has to be numbered."""
+    return enriched.select(*_fact_columns(
+        c for c in FCT_MATCH_COLUMNS if c not in ("match_id", "matchday", "_created_at")))
 
 
 STATS_COLUMNS = (
@@ -118,7 +129,8 @@ STATS_COLUMNS = (
 def fct_team_season_stats(fct: DataFrame, built_at: dt.datetime | None = None) -> DataFrame:
     """Season record and metrics per (team_id, season, competition_id).
 
-    Counts and sums read NULL as 0; xG sums are unrounded; ratios are
+    Counts and sums read NULL as 0; xG sums are unrounded, and added as
+    decimals so that they don't depend on the order of the rows; ratios are
     rounded half away from zero and NULL on a zero divisor.
     """
     sides = expand_sides(
@@ -141,7 +153,8 @@ def fct_team_season_stats(fct: DataFrame, built_at: dt.datetime | None = None) -
         return F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint")
 
     def xg_total(c):
-        return F.sum(F.coalesce(F.col(c), F.lit(0.0)))
+        exact = F.col(c).try_cast("decimal(28,18)")
+        return F.coalesce(F.sum(exact), F.lit(0)).cast("double")
 
     agg = sides.groupBy("team_id", "season", "competition_id").agg(
         F.count(F.lit(1)).alias("matches_played"),
@@ -172,7 +185,7 @@ def fct_team_season_stats(fct: DataFrame, built_at: dt.datetime | None = None) -
     # One division per metric: the difference of two per-match rates is
     # folded into a single quotient before rounding.
     ppg_gap = F.when((hm > 0) & (am > 0),
-                     ratio(home_points * am - away_points * hm, hm * am, 2))
+                     ratio(product(home_points, am) - product(away_points, hm), product(hm, am), 2))
     derived = {
         "wins": c("home_wins") + c("away_wins"),
         "draws": c("home_draws") + c("away_draws"),

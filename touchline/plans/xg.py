@@ -8,7 +8,7 @@ never passes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import ratio, round_half_away
@@ -93,6 +93,17 @@ def xg_parse_report(xg_rows: DataFrame) -> DataFrame:
             .select("column", F.col("n").alias("n_rows"), "n_none", "n_unreadable"))
 
 
+def _has_key() -> Column:
+    return F.col("date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+
+
+def _salted(matches: DataFrame) -> DataFrame:
+    """Result rows with a join salt: those with a NULL key part never match,
+    and their salt spreads them over many shuffle partitions."""
+    salt = F.when(_has_key(), F.lit(0)).otherwise(F.pmod(F.xxhash64("load_seq"), F.lit(NULL_KEY_SALTS)))
+    return matches.withColumn("_salt", salt)
+
+
 def join_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
     """Left join of result rows to xG rows on (date, home_team, away_team).
 
@@ -100,21 +111,14 @@ def join_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
     away_goals_us) and ``xg_matched`` (true for a paired row, even when its
     xG is NULL). Repeated right keys multiply the left row. Old xG columns
     are dropped first, so a second run gives the same rows.
-
-    Rows with a NULL key part can never match; a salt column keeps them from
-    all hashing to one shuffle partition.
     """
     left = matches.drop("home_xg", "away_xg")
-    keyed = F.col("date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
-    # A row with a NULL key part never matches; its salt spreads such rows
-    # over many shuffle partitions instead of hashing them all to one.
-    salt = F.when(keyed, F.lit(0)).otherwise(F.pmod(F.xxhash64("load_seq"), F.lit(NULL_KEY_SALTS)))
-    right = (xg_clean.where(keyed)
+    right = (xg_clean.where(_has_key())
              .select(*JOIN_KEY, F.lit(0).alias("_salt"), "home_xg", "away_xg",
                      F.col("home_goals").alias("home_goals_us"),
                      F.col("away_goals").alias("away_goals_us"),
                      F.lit(True).alias("xg_matched")))
-    paired = left.withColumn("_salt", salt).join(right, [*JOIN_KEY, "_salt"], "left").drop("_salt")
+    paired = _salted(left).join(right, [*JOIN_KEY, "_salt"], "left").drop("_salt")
     return paired.withColumn("xg_matched", F.coalesce(F.col("xg_matched"), F.lit(False)))
 
 
@@ -151,9 +155,11 @@ def goal_mismatches(joined: DataFrame) -> DataFrame:
                     "home_goals", "away_goals", "home_goals_us", "away_goals_us"))
 
 
-def matches_without_xg(joined: DataFrame) -> DataFrame:
-    """Result rows that found no xG record (NULL dates included)."""
-    return (joined.where(~F.col("xg_matched"))
+def matches_without_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
+    """Result rows (with standardized names) that no xG record belongs to,
+    NULL dates included. An anti-join: no pairs are built."""
+    keys = xg_clean.where(_has_key()).select(*JOIN_KEY, F.lit(0).alias("_salt"))
+    return (_salted(matches).join(keys, [*JOIN_KEY, "_salt"], "left_anti")
             .select("load_seq", "league", "season", "date", "home_team", "away_team"))
 
 
@@ -179,9 +185,7 @@ def xg_rows_without_match(xg_rows: DataFrame, standardized_matches: DataFrame) -
         F.col("xg_id").cast("bigint").alias("xg_id"), "fetched_at",
         flat["date"].alias("date"), flat["home_team"].alias("home_team"),
         flat["away_team"].alias("away_team"), "league", "season")
-    keys = standardized_matches.select(*JOIN_KEY).where(
-        F.col("date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
-    ).distinct()
+    keys = standardized_matches.select(*JOIN_KEY).where(_has_key()).distinct()
     return played.join(keys, JOIN_KEY, "left_anti").select(
         "xg_id", "fetched_at", "date", "home_team", "away_team", "league", "season")
 

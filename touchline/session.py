@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,12 +61,23 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "touchline", purpose, uuid.uuid4().hex)
 
 
-def materialize(df, purpose: str):
-    """Write ``df`` once as Parquet below the shared checkpoint folder and
-    return the stored rows: later branches read the files instead of
-    recomputing the plan, and the lineage is cut. The folder is new for
-    every call."""
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str):
+    """A new folder below the shared checkpoint folder, removed afterwards."""
+    folder = run_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df, purpose: str, folder: str | None = None):
+    """Write ``df`` once as Parquet and return the stored rows: later branches
+    read the files instead of recomputing the plan, and the lineage is cut.
+    The files go to ``folder``/``purpose``, or else to a new folder below the
+    shared checkpoint folder."""
     spark = df.sparkSession
-    path = run_folder(spark, purpose)
+    path = os.path.join(folder, purpose) if folder else run_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
