@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_texts, scratch_folder, stored, tokenizer_file
+from touchline.llm.common import read_texts, stored, tokenizer_file
 from touchline.llm.decontamination import contamination, is_contaminated
 from touchline.llm.importance import resample
 from touchline.llm.line_dedup import drop_repeated_lines
 from touchline.llm.packing import pack, token_pieces
 from touchline.llm.simhash import near_duplicates
+from touchline.session import scratch_folder
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_texts, scratch_folder, stored, tokenizer_file
+from touchline.llm.common import read_texts, stored, tokenizer_file
 from touchline.llm.pieces import encoder, shared_definition
+from touchline.session import scratch_folder
 
 NO_ID = np.iinfo(np.int64).min     # stands for a null document id
 READ_IDS = 4 << 20                 # ids handed on at a time when reading
