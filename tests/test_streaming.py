@@ -69,5 +69,18 @@ def test_late_xg_records_replace_unmatched_rows(spark, data_dir, scratch):
     for i, f in enumerate(xfiles[1:], start=1):
         shutil.copy(f, os.path.join(records, f"f{i:03d}.parquet"))
     final = run_stream_xg_enrichment(spark, results, records, land.team_aliases, folder, 1)
-    expected = Pipeline(spark, root).enriched.select(*OUTPUT_COLUMNS)
-    assert rows_of(final) == rows_of(expected)
+    expected = rows_of(Pipeline(spark, root).enriched.select(*OUTPUT_COLUMNS))
+    assert rows_of(final) == expected
+
+    # A stop while the last batch replaced the output: one bucket is gone and
+    # the batch isn't committed. The next run puts every row back.
+    shutil.move(sorted(glob.glob(os.path.join(folder, "tables", "out", "bucket=*")))[0],
+                os.path.join(scratch, "lost_bucket"))
+    last = max(glob.glob(os.path.join(folder, "checkpoint", "commits", "[0-9]*")),
+               key=lambda f: int(os.path.basename(f)))
+    shutil.move(last, os.path.join(scratch, "lost_commit"))
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    shutil.move(checksum, os.path.join(scratch, "lost_checksum"))
+    spark.catalog.clearCache()
+    again = run_stream_xg_enrichment(spark, results, records, land.team_aliases, folder, 1)
+    assert rows_of(again) == expected

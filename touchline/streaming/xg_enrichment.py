@@ -7,12 +7,10 @@ applied to stored tables:
 
 1. the batch's result lines and xG records are appended to their side
    tables (one folder per micro-batch, overwritten if the batch replays);
-2. the match keys (date, home_team, away_team) the batch touched are
-   re-joined from the two side tables, reading only the key buckets they
-   fall in (side tables are partitioned by a hash bucket of the key);
-3. the output is bucketed by a hash of the key, and only the buckets
-   holding touched keys are rewritten: earlier rows of those keys (such as
-   an unmatched line whose xG just arrived) are replaced by the new pairs.
+2. both side tables and the output are partitioned by a hash bucket of the
+   match key (date, home_team, away_team); the buckets the batch touched are
+   joined again from the side tables and replaced in the output, so an
+   unmatched line whose xG just arrived gives way to the new pair.
 
 Result lines with a NULL key part can never pair; they go straight to an
 append-only folder. Every step is a function of the stored inputs, so a
@@ -28,7 +26,6 @@ from pyspark.sql import functions as F
 from touchline.operators.lookups import standardize_team_names
 from touchline.plans.ingest import ingest_matches
 from touchline.plans.xg import JOIN_KEY, clean_xg_feed
-from touchline.session import materialize
 from touchline.streaming.live_table import parquet_stream
 
 OUTPUT_COLUMNS = ["load_seq", "league", "season", "date", "home_team", "away_team",
@@ -85,30 +82,20 @@ class XgEnrichmentSink:
              .select(*OUTPUT_COLUMNS)
              .write.mode("overwrite").parquet(f"{self.folder}/unkeyed/{epoch}"))
 
-        touched = (left.where(_keyed(left)).select(*JOIN_KEY)
-                   .unionByName(right.where(_keyed(right)).select(*JOIN_KEY)).distinct()
-                   .withColumn("bucket", self._bucket()))
-        touched = materialize(touched, "xg_stream_keys")
         # At most ``buckets`` values: the partitions to read and rewrite.
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        keys = left.where(_keyed(left)).select(*JOIN_KEY).unionByName(right.where(_keyed(right)).select(*JOIN_KEY))
+        buckets = [r.bucket for r in keys.select(self._bucket().alias("bucket")).distinct().collect()]
+        batch.unpersist()
         if not buckets:
-            batch.unpersist()
             return
+        # Each touched bucket is rebuilt from the side tables alone. A stop while
+        # the output is replaced loses nothing: the batch runs again and rebuilds it.
         in_buckets = F.col("bucket").isin(buckets)
-        keys = touched.drop("bucket")
-        lefts = self._read("left", self.LEFT_SCHEMA + ", bucket int").where(in_buckets).join(
-            keys, JOIN_KEY, "left_semi")
-        rights = self._read("right", self.RIGHT_SCHEMA + ", bucket int").where(in_buckets).join(
-            keys, JOIN_KEY, "left_semi")
-        fresh = (lefts.drop("bucket").join(rights.drop("bucket"), JOIN_KEY, "left")
-                 .select(*OUTPUT_COLUMNS).withColumn("bucket", self._bucket()))
-        old = self._read("out", self.OUT_SCHEMA + ", bucket int")
-        kept = old.where(in_buckets).join(keys, JOIN_KEY, "left_anti")
-        # Materialize the new bucket contents before overwriting those buckets.
-        rewritten = materialize(kept.unionByName(fresh), "xg_stream_buckets")
-        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("bucket").parquet(f"{self.folder}/out"))
-        batch.unpersist()
+        lefts = self._read("left", self.LEFT_SCHEMA + ", bucket int").where(in_buckets)
+        rights = self._read("right", self.RIGHT_SCHEMA + ", bucket int").where(in_buckets)
+        (lefts.join(rights.drop("bucket"), JOIN_KEY, "left").select(*OUTPUT_COLUMNS, "bucket")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("bucket").parquet(f"{self.folder}/out"))
 
     def output(self) -> DataFrame:
         keyed = self._read("out", self.OUT_SCHEMA + ", bucket int").select(*OUTPUT_COLUMNS)
