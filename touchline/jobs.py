@@ -15,19 +15,26 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.lookups import standardize_team_names
 from touchline.pipeline import Pipeline
-from touchline.plans import analytics, ingest, provider, quality, warehouse, xg
+from touchline.plans import analytics, ingest, prediction, provider, quality, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
 from touchline.session import checkpoint_root, materialize, run_folder, scratch_folder
 from touchline.sources.storage import TableStore
 from touchline.sources.tables import Landing
 
 
-def warehouse_store(spark: SparkSession, root: str) -> TableStore:
-    """The warehouse of the landing folder ``root``, below the shared
-    checkpoint folder (one warehouse per landing folder)."""
+def landing_folder(spark: SparkSession, root: str, purpose: str) -> str:
+    """The folder, below the shared checkpoint folder, in which a job keeps
+    what belongs to the landing folder ``root``; the same for every run, so a
+    stopped job finds its progress again."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return TableStore(spark, f"{checkpoint_root(spark)}/touchline/warehouse/{digest}")
+    return f"{checkpoint_root(spark)}/touchline/{purpose}/{digest}"
+
+
+def warehouse_store(spark: SparkSession, root: str) -> TableStore:
+    """The warehouse of the landing folder ``root``."""
+    return TableStore(spark, landing_folder(spark, root, "warehouse"))
 
 
 # ---------------------------------------------------------------------------
@@ -141,6 +148,16 @@ def alias_usage(spark: SparkSession, root: str) -> DataFrame:
     return xg.alias_usage(p.land.team_aliases, p.matches, p.xg_clean)
 
 
+def suggest_team_aliases(spark: SparkSession, root: str) -> DataFrame:
+    p = Pipeline(spark, root)
+    matches = ingest.dedupe_matches(p.matches_all_formats)
+    return xg.suggest_team_aliases(standardize_team_names(matches, p.land.team_aliases), p.xg_clean)
+
+
+def expected_points_table(spark: SparkSession, root: str) -> DataFrame:
+    return xg.expected_points_table(Landing(spark, root).xg_rows)
+
+
 # ---------------------------------------------------------------------------
 # Warehouse models
 # ---------------------------------------------------------------------------
@@ -335,9 +352,39 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return analytics.head_to_head(Pipeline(spark, root).results)
 
 
+def fct_league_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Standings after each matchday, stored as a fully rebuilt table."""
+    with scratch_folder(spark, "league_tables") as folder:
+        return _stored(spark, root, "fct_league_tables",
+                       analytics.league_tables(Pipeline(spark, root, scratch=folder).team_log))
+
+
+def match_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features for match prediction, stored as a fully rebuilt table."""
+    with scratch_folder(spark, "match_features") as folder:
+        return _stored(spark, root, "match_features",
+                       prediction.match_features(Pipeline(spark, root, scratch=folder).fct_matches))
+
+
+def bookmaker_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    matches = Pipeline(spark, root).matches_all_formats
+    return prediction.bookmaker_accuracy(
+        ingest.dedupe_matches(matches, ("league", "season", "result", *ingest.ODDS_COLUMNS)))
+
+
 # ---------------------------------------------------------------------------
 # Provider downloads
 # ---------------------------------------------------------------------------
+def referee_discipline(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return provider.referee_discipline(land.provider_rows, land.league_codes)
+
+
+def half_time_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return provider.half_time_turnarounds(land.provider_rows, land.league_codes)
+
+
 def source_manifest(spark: SparkSession, root: str) -> DataFrame:
     return provider.source_manifest(Landing(spark, root).league_codes)
 
@@ -398,35 +445,31 @@ def clean_provider_feed(spark: SparkSession, root: str, out: str | None = None)
 # Incremental loading and refresh
 # ---------------------------------------------------------------------------
 def resume_ingest(spark: SparkSession, root: str, folder: str | None = None,
-                  files_per_batch: int = 500, max_batches: int | None = None) -> DataFrame:
-    """Load landed files not loaded before into the raw table, in landed
-    order, batch by batch; a stopped run resumes where it stopped.
-
-    Returns the raw table (every committed batch)."""
+                  max_files: int | None = None) -> DataFrame:
+    """Load landed files not loaded before into the raw table: all of them in
+    one scan, or the ``max_files`` that landed first. A stopped run resumes
+    where it stopped. Returns the raw table (every committed batch)."""
     from touchline.plans.incremental import RawLoader
     land = Landing(spark, root)
-    loader = RawLoader(spark, folder or run_folder(spark, "resume"))
-    loader.run(land.landed_files, land.match_rows, files_per_batch, max_batches)
+    loader = RawLoader(spark, folder or landing_folder(spark, root, "resume"))
+    loader.load(land.landed_files, land.match_rows, max_files)
     return loader.rows()
 
 
 def refresh_warehouse_incremental(spark: SparkSession, root: str, folder: str | None = None,
                                   built_at: dt.datetime | None = None,
-                                  files_per_batch: int | None = None) -> DataFrame:
-    """Load, enrich and refresh in landed order: the first batch of files is
-    loaded and built, then each further batch is loaded and only the
-    league-seasons it touches are recomputed (by default the landed files
-    arrive in two batches). Returns the stored team-season key and
-    headline columns, which equal a full build's."""
+                                  max_files: int | None = None) -> DataFrame:
+    """Load newly landed files and recompute only the league-seasons that new
+    lines, xG records or aliases change. What an earlier, stopped run loaded
+    but didn't bring into the warehouse is caught up on.
+
+    Returns the stored team-season key and headline columns, which equal a
+    full build's."""
     from touchline.plans.incremental import IncrementalWarehouse
     land = Landing(spark, root)
-    if files_per_batch is None:
-        n_files = land.landed_files.count()
-        files_per_batch = max(1, -(-n_files // 2))
-    inc = IncrementalWarehouse(spark, folder or run_folder(spark, "refresh"), built_at)
-    xg_clean = xg.clean_xg_feed(land.xg_rows)
-    while inc.loader.run(land.landed_files, land.match_rows, files_per_batch, max_batches=1):
-        inc.refresh(xg_clean, land.team_aliases)
+    inc = IncrementalWarehouse(spark, folder or landing_folder(spark, root, "refresh"), built_at)
+    inc.loader.load(land.landed_files, land.match_rows, max_files)
+    inc.refresh(xg.clean_xg_feed(land.xg_rows), land.team_aliases)
     store = TableStore(spark, f"{inc.folder}/reports")
     store.write("check_report", quality.run_checks(inc.refresher.tables()))
     return inc.refresher.stats().select("team_id", "season", "competition_id", "matches_played",
@@ -436,23 +479,27 @@ def refresh_warehouse_incremental(spark: SparkSession, root: str, folder: str |
 # ---------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------
+# Files a micro-batch takes in at most, so that the first run over a long
+# history is split into batches of bounded size.
+FILES_PER_TRIGGER = 1000
+
+
 def live_league_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the result lines into standings per league, season and team."""
     from touchline.sources.tables import table_path
     from touchline.streaming.live_table import run_live_league_table
     return run_live_league_table(spark, table_path(root, "match_rows"),
                                  Landing(spark, root).team_aliases,
-                                 folder or run_folder(spark, "live_table"))
+                                 folder or landing_folder(spark, root, "live_table"), FILES_PER_TRIGGER)
 
 
 def stream_xg_enrichment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream result lines and xG records together into enriched rows."""
     from touchline.sources.tables import table_path
     from touchline.streaming.xg_enrichment import run_stream_xg_enrichment
-    checkpoint_root(spark)
     return run_stream_xg_enrichment(spark, table_path(root, "match_rows"), table_path(root, "xg_rows"),
                                     Landing(spark, root).team_aliases,
-                                    folder or run_folder(spark, "xg_stream"))
+                                    folder or landing_folder(spark, root, "xg_stream"), FILES_PER_TRIGGER)
 
 
 # ---------------------------------------------------------------------------

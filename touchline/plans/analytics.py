@@ -300,3 +300,29 @@ def xg_form(fct: DataFrame, n: int = 5, days_per_block: int = 1) -> DataFrame:
         F.coalesce(c("_prev_sum__xa"), F.lit(0.0)).alias("form_xg_against"),
         F.coalesce(c("_prev_sum__gf"), F.lit(0)).cast("bigint").alias("form_goals_for"),
         F.coalesce(c("_prev_sum__ga"), F.lit(0)).cast("bigint").alias("form_goals_against"))
+
+
+def league_tables(team_log: DataFrame) -> DataFrame:
+    """The full table of every competition and season after each matchday,
+    teams that have not played yet included.
+
+    Matches are added up per team and matchday before the running totals, and
+    positions are ranked within one table, so no window holds single matches.
+    """
+    table = ["competition_id", "season"]
+    goals_for, against = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("goals_for", "goals_against"))
+    played = (team_log.dropna(subset=[*table, "team_id"]).groupBy(*table, "team_id", "matchday")
+              .agg(F.count(F.lit(1)).alias("matches_played"), F.sum("points").alias("total_points"),
+                   F.sum(goals_for - against).alias("goal_difference"), F.sum(goals_for).alias("goals_for")))
+    totals = ["matches_played", "total_points", "goal_difference", "goals_for"]
+    last = played.groupBy(*table).agg(F.max("matchday").alias("last"))
+    grid = (played.select(*table, "team_id").distinct().join(last, table)
+            .select(*table, "team_id", F.explode(F.sequence(F.lit(1), F.col("last"))).alias("matchday")))
+    so_far = (Window.partitionBy(*table, "team_id").orderBy("matchday")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = (grid.join(played, [*table, "team_id", "matchday"], "left")
+               .select(*table, "matchday", "team_id",
+                       *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in totals]))
+    order = Window.partitionBy(*table, "matchday").orderBy(
+        F.desc("total_points"), F.desc("goal_difference"), F.desc("goals_for"), "team_id")
+    return running.select(*table, "matchday", "team_id", F.row_number().over(order).alias("position"), *totals)

@@ -125,16 +125,18 @@ def repeated_matches(matches: DataFrame) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
-def dedupe_matches(matches: DataFrame) -> DataFrame:
+DEDUPED_COLUMNS = ("load_seq", "src_file", "date", "home_team", "away_team",
+                   "home_goals", "away_goals", "result", "league", "season")
+
+
+def dedupe_matches(matches: DataFrame, columns=DEDUPED_COLUMNS) -> DataFrame:
     """One row per match key: the first loaded copy (smallest load_seq).
 
     ``min_by`` is a combinable aggregate, so a key repeated many times is
     reduced map-side instead of being gathered into one task.
     """
-    cols = ["load_seq", "src_file", "date", "home_team", "away_team",
-            "home_goals", "away_goals", "result", "league", "season"]
-    first = F.min_by(F.struct(*cols), F.col("load_seq")).alias("first")
-    return matches.groupBy(*MATCH_KEY).agg(first).select(*[F.col(f"first.{c}").alias(c) for c in cols])
+    first = F.min_by(F.struct(*columns), F.col("load_seq")).alias("first")
+    return matches.groupBy(*MATCH_KEY).agg(first).select(*[F.col(f"first.{c}").alias(c) for c in columns])
 
 
 def result_goal_conflicts(matches: DataFrame) -> DataFrame:

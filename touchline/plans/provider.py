@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.keys import season_label
+from touchline.functions.metrics import side_points
 from touchline.functions.parsing import parse_date, parse_double, parse_int
 
 # Seasons the provider publishes, as its file-name codes.
@@ -99,15 +100,19 @@ def provider_score_revisions(provider_rows: DataFrame) -> DataFrame:
                     parse_int("latest.FTAG").alias("latest_away_goals")))
 
 
-def clean_provider_feed(provider_rows: DataFrame, league_codes: DataFrame) -> DataFrame:
-    """The latest download of each file as 15-column match rows.
-
-    Renames provider columns to warehouse names, types them, looks the
-    league up from the code and labels the season from the path.
-    """
+def current_lines(provider_rows: DataFrame, league_codes: DataFrame) -> DataFrame:
+    """The lines of each file's latest download, one per file and line, with
+    the league looked up from the code and the season labelled from the path."""
     latest = provider_rows.join(latest_downloads(provider_rows), ["src_path", "download_id"], "left_semi")
     codes = league_codes.select(F.col("code").alias("Div"), F.col("league"))
-    rows = latest.join(codes, "Div", "left").dropDuplicates(["src_path", "src_line"])
+    return (latest.join(codes, "Div", "left").dropDuplicates(["src_path", "src_line"])
+            .withColumn("season", season_label(F.substring_index("src_path", "/", 1))))
+
+
+def clean_provider_feed(provider_rows: DataFrame, league_codes: DataFrame) -> DataFrame:
+    """The latest download of each file as typed 15-column match rows with
+    warehouse names."""
+    rows = current_lines(provider_rows, league_codes)
     typed = {
         "date": parse_date("Date", PROVIDER_DATE_FORMATS),
         "home_team": F.col("HomeTeam"),
@@ -123,7 +128,41 @@ def clean_provider_feed(provider_rows: DataFrame, league_codes: DataFrame) -> Da
         "odds_draw": parse_double("B365D"),
         "odds_away": parse_double("B365A"),
         "league": F.col("league"),
-        "season": season_label(F.substring_index("src_path", "/", 1)),
+        "season": F.col("season"),
     }
     return rows.select("src_path", F.col("src_line").cast("int").alias("src_line"),
                        *[typed[c].alias(c) for c in typed])
+
+
+def referee_discipline(provider_rows: DataFrame, league_codes: DataFrame) -> DataFrame:
+    """Matches, fouls and cards per referee, league and season. A count that
+    is missing or not a number adds 0; lines without a referee are left out."""
+    def both(home, away):
+        return F.sum(sum(F.coalesce(parse_int(c).cast("bigint"), F.lit(0)) for c in (home, away)))
+
+    return (current_lines(provider_rows, league_codes).where(F.col("Referee").isNotNull())
+            .groupBy(F.col("Referee").alias("referee"), "league", "season")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 both("HF", "AF").alias("fouls"),
+                 both("HY", "AY").alias("yellow_cards"),
+                 both("HR", "AR").alias("red_cards")))
+
+
+def half_time_turnarounds(provider_rows: DataFrame, league_codes: DataFrame) -> DataFrame:
+    """How often a team's result changed after half-time, for better or
+    worse, per team, league and season."""
+    letters = ("H", "D", "A")
+    lines = current_lines(provider_rows, league_codes).where(
+        F.col("HTR").isin(*letters) & F.col("FTR").isin(*letters))
+
+    def seen_from(team, side):
+        return F.struct(F.col(team).alias("team"),
+                        (side_points("FTR", side) - side_points("HTR", side)).alias("change"))
+
+    sides = lines.select("league", "season", F.inline(F.array(seen_from("HomeTeam", "home"),
+                                                              seen_from("AwayTeam", "away"))))
+    return (sides.where(F.col("team").isNotNull()).groupBy("team", "league", "season")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.count_if(F.col("change") != 0).alias("turnarounds"),
+                 F.count_if(F.col("change") > 0).alias("gained"),
+                 F.count_if(F.col("change") < 0).alias("dropped")))

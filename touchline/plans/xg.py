@@ -8,7 +8,7 @@ never passes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.metrics import ratio, round_half_away
@@ -46,18 +46,52 @@ def clean_xg_feed(xg_rows: DataFrame) -> DataFrame:
     return xg_rows.select(*[flat[c].alias(c) for c in XG_COLUMNS])
 
 
-def dedupe_xg_feed(xg_rows: DataFrame) -> DataFrame:
-    """The latest fetch of each provider match id, flattened.
+def latest_records(xg_rows: DataFrame) -> DataFrame:
+    """The latest fetch of each provider match id, as landed.
 
     ``max_by`` keeps one record per id with partial aggregation, so ids
     fetched many times are reduced before the shuffle.
     """
-    latest = (xg_rows.groupBy("xg_id")
-              .agg(F.max_by(F.struct(*xg_rows.columns), F.col("fetched_at")).alias("r"))
-              .select("r.*"))
+    return (xg_rows.groupBy("xg_id")
+            .agg(F.max_by(F.struct(*xg_rows.columns), F.col("fetched_at")).alias("r"))
+            .select("r.*"))
+
+
+def dedupe_xg_feed(xg_rows: DataFrame) -> DataFrame:
+    """The latest fetch of each provider match id, flattened."""
+    flat = _flat_columns()
+    return latest_records(xg_rows).select(F.col("xg_id").cast("bigint").alias("xg_id"), "fetched_at",
+                                          *[flat[c].alias(c) for c in XG_COLUMNS])
+
+
+def expected_points_table(xg_rows: DataFrame) -> DataFrame:
+    """Points won against points deserved by the feed's forecasts, per league,
+    season and team.
+
+    Played records with readable goals and all three probabilities count, each
+    once however often it was fetched. Expected points are added as decimals,
+    so they don't depend on the order of the rows.
+    """
     flat = _flat_columns()
-    return latest.select(F.col("xg_id").cast("bigint").alias("xg_id"), "fetched_at",
-                         *[flat[c].alias(c) for c in XG_COLUMNS])
+    forecast = dict_cell("forecast", ("w", "d", "l"))
+    chance = {k: number_text(forecast.getField(k)) for k in ("w", "d", "l")}
+    played = (latest_records(xg_rows).where(F.col("is_result") == "True")
+              .select("league", "season", *[flat[c].alias(c) for c in
+                                            ("home_team", "away_team", "home_goals", "away_goals")],
+                      *[chance[k].try_cast("decimal(28,18)").alias(k) for k in chance])
+              .dropna(subset=["home_goals", "away_goals", "w", "d", "l"]))
+
+    def seen_from(team, own, other, win):
+        points = F.when(F.col(own) > F.col(other), 3).when(F.col(own) == F.col(other), 1).otherwise(0)
+        return F.struct(F.col(team).alias("team"), points.alias("points"),
+                        (F.col(win) + F.col(win) + F.col(win) + F.col("d")).alias("deserved"))
+
+    sides = played.select("league", "season", F.inline(F.array(
+        seen_from("home_team", "home_goals", "away_goals", "w"),
+        seen_from("away_team", "away_goals", "home_goals", "l"))))
+    return (sides.where(F.col("team").isNotNull()).groupBy("league", "season", "team")
+            .agg(F.count(F.lit(1)).alias("played"), F.sum("points").alias("points"),
+                 F.sum("deserved").cast("double").alias("expected_points")))
 
 
 def xg_parse_report(xg_rows: DataFrame) -> DataFrame:
@@ -209,3 +243,33 @@ def alias_usage(aliases: DataFrame, matches: DataFrame, xg_clean: DataFrame) ->
             .select("alias", "team_name",
                     F.coalesce(F.col("used_rows"), F.lit(0)).cast("bigint").alias("used_rows"),
                     F.coalesce(F.col("target_in_xg"), F.lit(False)).alias("target_in_xg")))
+
+
+def _meetings(matches: DataFrame) -> DataFrame:
+    """Distinct (name, date, side, opponent) of both teams of each match."""
+    def seen_from(side, name, opponent):
+        return F.struct(F.col(name).alias("name"), F.lit(side).alias("side"), F.col(opponent).alias("opponent"))
+
+    return (matches.where(_has_key())
+            .select("date", F.inline(F.array(seen_from("home", "home_team", "away_team"),
+                                             seen_from("away", "away_team", "home_team"))))
+            .distinct())
+
+
+def suggest_team_aliases(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
+    """For each results-side name that the xG feed doesn't know, the feed's
+    names that met the same opponents on the same days most often (ties kept).
+
+    ``matches`` holds standardized names. Only unknown names reach the join
+    with the feed, and each side is reduced to distinct meetings before it.
+    """
+    known = (xg_clean.select(F.explode(F.array("home_team", "away_team")).alias("name"))
+             .where(F.col("name").isNotNull()).distinct())
+    unknown = _meetings(matches).join(known, "name", "left_anti").withColumnRenamed("name", "team_name")
+    totals = unknown.groupBy("team_name").agg(F.count(F.lit(1)).alias("meetings"))
+    shared = (unknown.join(_meetings(xg_clean), ["date", "side", "opponent"])
+              .groupBy("team_name", F.col("name").alias("suggested_name"))
+              .agg(F.count(F.lit(1)).alias("shared_meetings")))
+    best = F.rank().over(Window.partitionBy("team_name").orderBy(F.desc("shared_meetings")))
+    return (shared.withColumn("_rank", best).where(F.col("_rank") == 1).join(totals, "team_name")
+            .select("team_name", "suggested_name", "shared_meetings", "meetings"))
