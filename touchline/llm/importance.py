@@ -25,6 +25,7 @@ from touchline.llm.common import read_texts, stored
 
 BUCKETS = 1 << 18
 CHUNK = 1 << 12                # buckets summed up by one task
+KNOWN_WORDS = 1 << 17          # words whose bucket a Python worker remembers; workers outlive a stage
 LABELLED = 100_000             # labelled documents that the target model is fitted on, at most
 LEAST_RATIO = (1.0, 0.0)       # log ratios closer to 0 count for nothing, per order
 PRIOR = 3.0                    # occurrences added to each bucket of both models
@@ -35,7 +36,7 @@ TOKEN = re.compile(rb"[a-z\x80-\xff]+|[0-9]+|[^\sa-z0-9\x80-\xff]+")
 
 class _Buckets(dict):
     def __missing__(self, word):
-        if len(self) > 1_000_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         self[word] = found = xxhash.xxh32_intdigest(word) % BUCKETS
         return found
