@@ -204,6 +204,14 @@ def test_hosts_are_judged_by_evidence(spark):
                    2: ("www.shop.com", "com/", "allow"), 3: ("", None, "allow"), 4: ("a.net", "net/es/", "block")}
 
 
+def test_hosts_are_held_against_the_usual_share(spark):
+    # Made-up outcomes: 95 of 100 pages are good everywhere but on one host, where 60 are.
+    outcomes = [(f"http://h{h}.site{h}.org/{i}", i >= (40 if h == 7 else 5)) for h in range(20) for i in range(100)]
+    outcomes = spark.createDataFrame(outcomes, "url string, good boolean")
+    judged = url_reputation.judge_urls(outcomes.select("url"), outcomes)
+    assert {r.host for r in judged.filter("verdict = 'block'").collect()} == {"h7.site7.org"}
+
+
 def test_resampling_keeps_text_like_the_target(spark, empty):
     # Made-up prose, and the same words buried in symbols.
     rng = random.Random(7)

@@ -5,8 +5,8 @@ little about a host, so its counts are added to a beta prior around the
 estimate of its registered domain, which is itself drawn towards its suffix,
 and that towards all pages. How strongly each level pulls is read from the
 data: the more the members of a level differ beyond chance, the weaker the
-prior. A URL is blocked only if even the upper end of its host's posterior
-interval is below the accepted share.
+prior. A URL is blocked only if even at the upper end of its host's posterior
+interval, the odds of a good page are clearly lower than among all pages.
 """
 
 from __future__ import annotations
@@ -82,8 +82,9 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
 
     ``pages`` has ``host``; ``outcomes`` has ``host`` and the boolean ``good``
     (rows where it is null are unlabelled). Returns host, share, lowest and
-    highest (a two-sided interval of ``z`` standard deviations). Hosts
-    without outcomes get what their domain and suffix suggest.
+    highest (a two-sided interval of ``z`` standard deviations), and overall,
+    the share of good pages on all hosts. Hosts without outcomes get what
+    their domain and suffix suggest.
     """
     labelled = outcomes.filter("good is not null").select("host", F.lit(1).alias("n"), F.col("good").cast("int").alias("good"))
     seen = pages.select("host", F.lit(0).alias("n"), F.lit(0).alias("good"))
@@ -112,7 +113,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + weight + 1)) * z
     return hosts.select("host", "n", share.alias("share")).select(
         "host", "share", F.greatest(F.col("share") - spread, F.lit(0.0)).alias("lowest"),
-        F.least(F.col("share") + spread, F.lit(1.0)).alias("highest"))
+        F.least(F.col("share") + spread, F.lit(1.0)).alias("highest"), F.lit(overall).alias("overall"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
@@ -121,17 +122,20 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     host's highest plausible share of good pages.
 
     ``outcomes`` has ``url`` and ``good``. Written rules decide where they fit,
-    the host's reputation elsewhere. Null URLs and those without ``://`` share
+    the host's reputation elsewhere: it blocks hosts whose odds of a good page
+    are below ``accepted`` times those of all pages. Null URLs and those without ``://`` share
     the empty host; repeated rows are judged alike; columns already named like
     the new ones are replaced.
     """
     named = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     known = host_reputation(named, outcomes.select(url_host(F.col("url")).alias("host"), "good"))
     host, path = F.col("host"), F.col("path")
-    judged = named.drop("rule", "verdict", "highest").join(known.select("host", "highest"), "host", "left")
-    by_host = F.when(F.col("highest") < accepted, "block").otherwise("allow")
+    usual = F.col("overall")
+    least = accepted * usual / (accepted * usual + 1 - usual)
+    known = known.select("host", "highest", F.when(F.col("highest") < least, "block").otherwise("allow").alias("verdict"))
+    judged = named.drop("rule", "verdict", "highest").join(known, "host", "left")
     return judged.withColumns({"rule": first_rule(host, path, rules, 0),
-                               "verdict": F.coalesce(first_rule(host, path, rules, 1), by_host)})
+                               "verdict": F.coalesce(first_rule(host, path, rules, 1), F.col("verdict"))})
 
 
 def page_outcomes(pages: DataFrame, marks: float = 0.15) -> DataFrame:
