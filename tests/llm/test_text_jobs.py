@@ -227,6 +227,26 @@ def test_resampling_keeps_text_like_the_target(spark, empty):
     assert importance.resample(empty, labels).count() == 0
 
 
+@pytest.mark.parametrize("size, toxic", [(200, 6), (4000, 8)])
+def test_toxic_documents_go_however_few(spark, size, toxic):
+    # Made-up prose, into some of which the test plants insults.
+    rng = random.Random(5)
+    words = [a + b for a in ("ta", "ri", "sto", "hou", "li", "gre", "wa", "un") for b in ("ne", "ver", "ght", "lks", "der", "se")]
+    every = size // toxic
+    planted = {i * every for i in range(toxic)}
+    rows = []
+    for i in range(size):
+        text = [rng.choice(words) for _ in range(60)]
+        if i in planted:
+            text[10], text[40] = "idiot", "scum"
+        rows.append((i, " ".join(text), "b"))
+    labels = [(i, 1, int(i in planted)) for i in range(size) if i not in planted or i // every % 2 == 0]
+    labels = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    kept = {r.doc_id for r in importance.resample(spark.createDataFrame(rows, DOCS), labels).filter("selected").collect()}
+    assert not kept & planted
+    assert len(kept) >= 0.9 * (size - toxic)
+
+
 def test_kth_largest(spark):
     values = [random.Random(4).gauss(0, 1) for _ in range(30_000)] + [0.5] * 100
     rows = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
