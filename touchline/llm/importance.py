@@ -3,9 +3,12 @@
 Two generative models are fitted for each n-gram order: one of target text
 (documents labelled good and not toxic) and one of all raw text, both as counts
 of n-grams hashed into a fixed number of buckets. A document's importance
-weight is the ratio of its likelihoods under the two. As many documents are
-drawn, without replacement and in proportion to their weights, as score like
-target text: each log weight gets Gumbel noise, and the largest sums win.
+weight is the ratio of its likelihoods under the two, scaled by how target text
+itself scores. Selection is a calibrated cut with slight noise, not a draw in
+proportion to the weights, which would drop good documents and keep bad ones by
+chance: as many documents are kept as score like target text, those with the
+largest log weights after a little Gumbel noise, which only moves documents
+right at the cut.
 
 Single words carry few but telling differences (insults, markup); pairs of words
 show how text is built. Words are also compared between target text and text
