@@ -1,10 +1,14 @@
 """Phrases whose words belong together, mined by top-order marginalisation.
 
 Only the longest windows are counted: each word with the words that follow it
-in its piece of text, padded with nulls where the piece ends. Every shorter
-phrase starts exactly one such window, so its count is a sum over windows with
-that prefix, and ROLLUP yields the counts of all shorter phrases and of all
-words from the counted windows. The text is never exploded once per length.
+in its piece of text, padded where the piece ends. Every shorter phrase starts
+exactly one such window, so its count is a sum over windows with that prefix,
+and ROLLUP yields the counts of all shorter phrases and of all words from the
+counted windows. The text is never exploded once per length.
+
+Nearly every window of a large corpus is a row to shuffle, so words are written
+short: the most frequent ones as a single character, the others as they are
+after a tab. No word has a tab in it, which keeps the two apart.
 
 A phrase scores by how much of its parts' use it accounts for: cut in two, it
 gets a^2 / (l * r) from its own count and those of both parts, and the worst
@@ -13,49 +17,111 @@ cut counts. All of this is integer arithmetic.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import read_texts, stored
+from touchline.llm.pieces import batches_by_size
 
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]+"
+PIECE_END = r"[.,;:!?\x0A-\x0D]"
 NO_LANGUAGE = "und"
-
-
-def _words(longest: int) -> list[str]:
+SHORT_WORDS = 50_000      # words written as one character, from U+0021 on
+SHORT_LENGTH = 64         # characters of such a word at most, which bounds what is broadcast
+
+
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Lower-case words of each text, with a full stop for the end of a piece."""
+    spaced = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), PIECE_END, " . ")
+    return pc.split_pattern_regex(spaced, r"[ \t]+")
+
+
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The ``SHORT_WORDS`` most frequent words, most frequent first."""
+    def count(batches):
+        for batch in batches:
+            for a, b in batches_by_size(batch["text"]):
+                found = pc.value_counts(_tokens(batch["text"][a:b]).flatten())
+                yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.filter(f"word not in ('', '.') and length(word) <= {SHORT_LENGTH}").orderBy(F.desc("n"), "word").limit(SHORT_WORDS)
+    return [row["word"] for row in top.select("word").collect()]
+
+
+def short_words(docs: DataFrame, frequent) -> DataFrame:
+    """lang and ``words``: the text's words in short form, null between pieces.
+    ``frequent`` is the broadcast list of words that have one."""
+    def shorten(batches):
+        known = pa.array([".", "", *frequent.value], pa.string())
+        forms = pa.array([None, None, *(chr(0x21 + i) for i in range(len(known) - 2))], pa.string())
+        for batch in batches:
+            for a, b in batches_by_size(batch["text"]):
+                tokens = _tokens(batch["text"][a:b])
+                coded = tokens.flatten().dictionary_encode()
+                at = pc.index_in(coded.dictionary, known)
+                whole = pc.binary_join_element_wise(pa.scalar(""), coded.dictionary, pa.scalar("\t"))
+                short = pc.if_else(pc.is_null(at), whole, forms.take(at))
+                words = pa.ListArray.from_arrays(_offsets(tokens), short.take(coded.indices))
+                yield pa.RecordBatch.from_arrays([batch["lang"][a:b], words], ["lang", "words"])
+
+    rows = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
+    return rows.mapInArrow(shorten, "lang string, words array<string>")
+
+
+def _offsets(lists: pa.ListArray) -> pa.Array:
+    """Where each list starts among the flattened values."""
+    return pc.subtract(lists.offsets, lists.offsets[0])
+
+
+def whole_words(phrase: Column, frequent) -> Column:
+    """Phrases in short form, spelled out again."""
+    @F.arrow_udf("string")
+    def spell(phrases: pa.Array) -> pa.Array:
+        words = frequent.value
+        return pa.array([" ".join(w[1:] if w[0] == "\t" else words[ord(w) - 0x21] for w in p.split(" ")) if p else p
+                         for p in phrases.to_pylist()], pa.string())
+
+    return spell(phrase)
+
+
+def counted_windows(words: DataFrame, longest: int) -> DataFrame:
+    """How often each window of ``longest`` words occurs: w1, w2, ..., lang and
+    n. Windows at the end of a piece have empty words for those they lack."""
+    placed = words.select("lang", "words", F.posexplode("words").alias("at", "w1")).filter("w1 is not null")
+    leads = [F.get("words", F.col("at") + i) for i in range(1, longest)]
+    for i in range(1, len(leads)):
+        leads[i] = F.when(leads[i - 1].isNotNull(), leads[i])
+    # One text per window makes for smaller rows than one per word.
+    window = F.concat_ws(" ", "w1", *[F.coalesce(w, F.lit("")) for w in leads], "lang")
+    parts = F.split("window", " ", longest + 1)
+    return placed.select(window.alias("window")).groupBy("window").agg(F.count("*").alias("n")).select(
+        *[parts[i].alias(name) for i, name in enumerate([*_names(longest), "lang"])], "n")
+
+
+def _names(longest: int) -> list[str]:
     return [f"w{i}" for i in range(1, longest + 1)]
 
 
-def counted_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """How often each window of ``longest`` words occurs: lang, w1, w2, ... and n.
-    Windows at the end of a piece have nulls for the words they lack."""
-    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    pieces = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.explode(F.split(text, PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.split(F.btrim("piece", F.lit(" \t")), r"[\x20\x09]+").alias("words"))
-    placed = words.select("lang", "words", F.posexplode("words").alias("at", "w1")).filter("w1 <> ''")
-    leads = [F.get("words", F.col("at") + i).alias(f"w{i + 1}") for i in range(1, longest)]
-    return placed.select("lang", "w1", *leads).groupBy("lang", *_words(longest)).agg(F.count("*").alias("n"))
-
-
 def phrase_counts(docs: DataFrame, longest: int = 3, at_least: int = 10) -> DataFrame:
     """lang, size, phrase and n of all phrases of 1 to ``longest`` words that
     occur ``at_least`` times, and one row of size 0 per lang with its number of
     words."""
-    windows, words = counted_windows(docs, longest), _words(longest)
-    phrase = F.concat_ws(" ", *words)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(docs))
+    windows, names = counted_windows(short_words(docs, frequent), longest), _names(longest)
     # The longest phrases are whole windows; the others are sums by prefix.
-    whole = windows.filter(F.col(words[-1]).isNotNull()).select("lang", F.lit(longest).alias("size"), phrase.alias("phrase"), "n")
-    prefixes = ", ".join(words[:-1])
+    whole = windows.select("lang", F.lit(longest).alias("size"), F.array(*names).alias("words"), "n")
+    prefixes = ", ".join(names[:-1])
+    # Each column that ROLLUP sums over sets one bit of grouping_id, from the right.
     sums = docs.sparkSession.sql(
-        f"select lang, {prefixes}, grouping_id() as rolled, sum(n) as n from {{windows}} "
-        f"group by lang, rollup({prefixes})", windows=windows)
-    # Each column that ROLLUP sums over sets one bit of ``rolled``, from the right.
-    size = longest - 1 - F.bit_count("rolled")
-    shorter = sums.withColumn("size", size.cast("int")).filter(F.concat(F.array(F.lit("")), F.array(*words[:-1]))[F.col("size")].isNotNull())
-    counts = whole.union(shorter.select("lang", "size", F.concat_ws(" ", *words[:-1]).alias("phrase"), "n"))
-    return counts.filter((F.col("n") >= at_least) | (F.col("size") == 0))
+        f"select lang, {longest - 1} - bit_count(grouping_id()) as size, array({prefixes}) as words, sum(n) as n "
+        f"from {{windows}} group by lang, rollup({prefixes})", windows=windows)
+    # Padded windows are dropped after this step, so that both branches share one shuffle.
+    counts = stored(whole.union(sums).filter((F.col("n") >= at_least) | (F.col("size") == 0)))
+    words = F.slice("words", F.lit(1), F.col("size"))
+    return counts.filter(~F.array_contains(words, "")).select(
+        "lang", "size", whole_words(F.array_join(words, " "), frequent).alias("phrase"), "n")
 
 
 def _part(words: Column, first: Column, size: Column) -> Column:
