@@ -3,12 +3,18 @@
 Only the longest windows are counted: each word with the words that follow it
 in its piece of text, padded where the piece ends. Every shorter phrase starts
 exactly one such window, so its count is a sum over windows with that prefix,
-and ROLLUP yields the counts of all shorter phrases and of all words from the
+and ROLLUP yields the counts of ever shorter phrases and of all words from the
 counted windows. The text is never exploded once per length.
 
-Nearly every window of a large corpus is a row to shuffle, so words are written
-short: the most frequent ones as a single character, the others as they are
-after a tab. No word has a tab in it, which keeps the two apart.
+Nearly every window of a large corpus is a row to shuffle, so windows are
+counted in slices of text first, and words are written short: the most frequent
+ones as a single character, the others as they are after a tab. No word has a
+tab in it, which keeps the two apart.
+
+Windows are dealt by their head, all words but the last, so that the counts of
+heads need no second shuffle. A head can only be very common if all its words
+are, so heads made of the most frequent words alone are dealt by their last word
+as well. No other head has more than one in ``VERY_COMMON`` of all windows.
 
 A phrase scores by how much of its parts' use it accounts for: cut in two, it
 gets a^2 / (l * r) from its own count and those of both parts, and the worst
@@ -17,6 +23,9 @@ cut counts. All of this is integer arithmetic.
 
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +38,15 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 NO_LANGUAGE = "und"
 SHORT_WORDS = 50_000      # words written as one character, from U+0021 on
 SHORT_LENGTH = 64         # characters of such a word at most, which bounds what is broadcast
+VERY_COMMON = 256         # most frequent words; heads made of them alone are split
+SPLITS = 64
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
-    """Lower-case words of each text, with a full stop for the end of a piece."""
-    spaced = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), PIECE_END, " . ")
+    """Lower-case words of each text, with a full stop wherever a piece or the
+    text ends. The first and the last word may be empty."""
+    closed = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(texts, "")), pa.scalar("."), pa.scalar(" "))
+    spaced = pc.replace_substring_regex(closed, PIECE_END, " . ")
     return pc.split_pattern_regex(spaced, r"[ \t]+")
 
 
@@ -50,29 +63,10 @@ def frequent_words(docs: DataFrame) -> list[str]:
     return [row["word"] for row in top.select("word").collect()]
 
 
-def short_words(docs: DataFrame, frequent) -> DataFrame:
-    """lang and ``words``: the text's words in short form, null between pieces.
-    ``frequent`` is the broadcast list of words that have one."""
-    def shorten(batches):
-        known = pa.array([".", "", *frequent.value], pa.string())
-        forms = pa.array([None, None, *(chr(0x21 + i) for i in range(len(known) - 2))], pa.string())
-        for batch in batches:
-            for a, b in batches_by_size(batch["text"]):
-                tokens = _tokens(batch["text"][a:b])
-                coded = tokens.flatten().dictionary_encode()
-                at = pc.index_in(coded.dictionary, known)
-                whole = pc.binary_join_element_wise(pa.scalar(""), coded.dictionary, pa.scalar("\t"))
-                short = pc.if_else(pc.is_null(at), whole, forms.take(at))
-                words = pa.ListArray.from_arrays(_offsets(tokens), short.take(coded.indices))
-                yield pa.RecordBatch.from_arrays([batch["lang"][a:b], words], ["lang", "words"])
-
-    rows = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    return rows.mapInArrow(shorten, "lang string, words array<string>")
-
-
-def _offsets(lists: pa.ListArray) -> pa.Array:
-    """Where each list starts among the flattened values."""
-    return pc.subtract(lists.offsets, lists.offsets[0])
+def _short(words: pa.Array, frequent: list[str]) -> pa.Array:
+    at = pc.index_in(words, pa.array(frequent, pa.string()))
+    forms = pa.array([chr(0x21 + i) for i in range(len(frequent))], pa.string())
+    return pc.if_else(pc.is_null(at), pc.binary_join_element_wise(pa.scalar(""), words, pa.scalar("\t")), forms.take(at))
 
 
 def whole_words(phrase: Column, frequent) -> Column:
@@ -86,39 +80,73 @@ def whole_words(phrase: Column, frequent) -> Column:
     return spell(phrase)
 
 
-def counted_windows(words: DataFrame, longest: int) -> DataFrame:
-    """How often each window of ``longest`` words occurs: w1, w2, ..., lang and
-    n. Windows at the end of a piece have empty words for those they lack."""
-    placed = words.select("lang", "words", F.posexplode("words").alias("at", "w1")).filter("w1 is not null")
-    leads = [F.get("words", F.col("at") + i) for i in range(1, longest)]
-    for i in range(1, len(leads)):
-        leads[i] = F.when(leads[i - 1].isNotNull(), leads[i])
-    # One text per window makes for smaller rows than one per word.
-    window = F.concat_ws(" ", "w1", *[F.coalesce(w, F.lit("")) for w in leads], "lang")
-    parts = F.split("window", " ", longest + 1)
-    return placed.select(window.alias("window")).groupBy("window").agg(F.count("*").alias("n")).select(
-        *[parts[i].alias(name) for i, name in enumerate([*_names(longest), "lang"])], "n")
-
-
-def _names(longest: int) -> list[str]:
-    return [f"w{i}" for i in range(1, longest + 1)]
+def _distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of columns of small integers, and how often each occurs."""
+    codes, first = columns[0], None
+    for column in columns[1:]:
+        _, first, codes, counts = np.unique(codes * (int(column.max(initial=0)) + 1) + column,
+                                            return_index=True, return_inverse=True, return_counts=True)
+    return [c[first] for c in columns], counts
+
+
+def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list[str]) -> pa.RecordBatch:
+    """Distinct windows of some texts, as ``head``, ``last`` and ``n``. A head
+    is spelled as its words, the number of its split (if any) and the language;
+    words that a window lacks are empty."""
+    tokens = _tokens(texts)
+    coded = tokens.flatten().dictionary_encode()
+    words, ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+    none = len(words)
+    ids[pc.is_in(words, pa.array(["", "."])).to_numpy(zero_copy_only=False)[ids]] = none
+    langs = langs.dictionary_encode()
+    columns = [langs.indices.to_numpy().astype(np.int64)[pc.list_parent_indices(tokens).to_numpy()], ids]
+    for ahead in range(1, longest):
+        following = np.append(ids[ahead:], np.full(min(ahead, len(ids)), none))
+        columns.append(np.where(columns[-1] == none, none, following))
+    (lang, *window), counts = _distinct([c[ids != none] for c in columns])
+
+    forms = pa.concat_arrays([_short(words, frequent), pa.array([""])])
+    common = np.append(pc.is_in(words, pa.array(frequent[:VERY_COMMON], pa.string())).to_numpy(zero_copy_only=False), False)
+    split = pa.array([str(crc32(w.encode()) % SPLITS) for w in words.to_pylist()] + ["0"])
+    splits = pc.if_else(pa.array(np.all([common[w] for w in window[:-1]], axis=0)), split.take(pa.array(window[-1])), "")
+    heads = pc.binary_join_element_wise(*[forms.take(pa.array(w)) for w in window[:-1]], splits,
+                                        langs.dictionary.take(pa.array(lang)), " ")
+    return pa.RecordBatch.from_arrays([heads, forms.take(pa.array(window[-1])), pa.array(counts)], ["head", "last", "n"])
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, at_least: int = 10) -> DataFrame:
     """lang, size, phrase and n of all phrases of 1 to ``longest`` words that
     occur ``at_least`` times, and one row of size 0 per lang with its number of
-    words."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_words(docs))
-    windows, names = counted_windows(short_words(docs, frequent), longest), _names(longest)
-    # The longest phrases are whole windows; the others are sums by prefix.
-    whole = windows.select("lang", F.lit(longest).alias("size"), F.array(*names).alias("words"), "n")
-    prefixes = ", ".join(names[:-1])
-    # Each column that ROLLUP sums over sets one bit of grouping_id, from the right.
-    sums = docs.sparkSession.sql(
-        f"select lang, {longest - 1} - bit_count(grouping_id()) as size, array({prefixes}) as words, sum(n) as n "
-        f"from {{windows}} group by lang, rollup({prefixes})", windows=windows)
-    # Padded windows are dropped after this step, so that both branches share one shuffle.
-    counts = stored(whole.union(sums).filter((F.col("n") >= at_least) | (F.col("size") == 0)))
+    words. ``longest`` is 2 or more."""
+    spark = docs.sparkSession
+    frequent = spark.sparkContext.broadcast(frequent_words(docs))
+
+    def count(batches):
+        for batch in batches:
+            for a, b in batches_by_size(batch["text"]):
+                yield slice_windows(batch["text"][a:b], batch["lang"][a:b], longest, frequent.value)
+
+    rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
+    windows = rows.mapInArrow(count, "head string, last string, n bigint").repartition("head")
+    names = [f"w{i}" for i in range(1, longest)]
+    parts = F.split("head", " ", longest + 1)
+    opened = [*[parts[i].alias(name) for i, name in enumerate(names)], parts[longest - 1].alias("split"), parts[longest].alias("lang")]
+    counted = windows.groupBy("head", "last").agg(F.sum("n").alias("n"))
+    whole = counted.filter(F.col("n") >= at_least).select(*opened, "last", "n")
+    heads = counted.groupBy("head").agg(F.sum("n").alias("n")).select(*opened, "n")
+
+    # Counts of heads are complete unless they were split; those ROLLUP adds up
+    # as well, while it has nothing to tell apart in the last word of the others.
+    ends = heads.withColumn(names[-1], F.when(F.col("split") != "", F.col(names[-1])).otherwise(""))
+    columns = ", ".join(names)
+    # Each column that is summed over sets one bit of grouping_id, from the right.
+    sums = spark.sql(f"select lang, {longest - 1} - bit_count(grouping_id()) as size, array({columns}) as words, sum(n) as n "
+                     f"from {{ends}} group by lang, rollup({columns})", ends=ends)
+    counts = whole.select("lang", F.lit(longest).alias("size"), F.array(*names, "last").alias("words"), "n") \
+        .union(heads.select("lang", F.when(F.col("split") == "", longest - 1).otherwise(-1), F.array(*names), "n")) \
+        .union(sums).filter((F.col("n") >= at_least) | (F.col("size") == 0))
+    # Split heads and windows that lack words are dropped after this step, so that all branches share one shuffle.
+    counts = stored(counts).filter("size >= 0")
     words = F.slice("words", F.lit(1), F.col("size"))
     return counts.filter(~F.array_contains(words, "")).select(
         "lang", "size", whole_words(F.array_join(words, " "), frequent).alias("phrase"), "n")
