@@ -6,15 +6,16 @@ exactly one such window, so its count is a sum over windows with that prefix,
 and ROLLUP yields the counts of ever shorter phrases and of all words from the
 counted windows. The text is never exploded once per length.
 
-Nearly every window of a large corpus is a row to shuffle, so windows are
-counted in slices of text first, and words are written short: the most frequent
-ones as a single character, the others as they are after a tab. No word has a
-tab in it, which keeps the two apart.
+Most windows of a corpus occur once, so shuffling them is what costs. They are
+counted in slices of text first, and a slice sends one text of many lines to each
+share of the windows. Words are written short there: the most frequent ones as a
+single character, the others as they are after a tab. No word has a tab in it,
+which keeps the two apart.
 
-Windows are dealt by their head, all words but the last, so that the counts of
-heads need no second shuffle. A head can only be very common if all its words
-are, so heads made of the most frequent words alone are dealt by their last word
-as well. No other head has more than one in ``VERY_COMMON`` of all windows.
+Windows are dealt to shares by their head, all words but the last, so that the
+counts of heads need no second shuffle. A head can only be very common if all its
+words are, so heads made of the most frequent words alone are dealt by their last
+word as well. No other head has more than one in ``VERY_COMMON`` of all windows.
 
 A phrase scores by how much of its parts' use it accounts for: cut in two, it
 gets a^2 / (l * r) from its own count and those of both parts, and the worst
@@ -39,7 +40,7 @@ NO_LANGUAGE = "und"
 SHORT_WORDS = 50_000      # words written as one character, from U+0021 on
 SHORT_LENGTH = 64         # characters of such a word at most, which bounds what is broadcast
 VERY_COMMON = 256         # most frequent words; heads made of them alone are split
-SPLITS = 64
+FIRST, LAST_COMMON = "!", chr(0x21 + VERY_COMMON - 1)
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -89,10 +90,9 @@ def _distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     return [c[first] for c in columns], counts
 
 
-def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list[str]) -> pa.RecordBatch:
-    """Distinct windows of some texts, as ``head``, ``last`` and ``n``. A head
-    is spelled as its words, the number of its split (if any) and the language;
-    words that a window lacks are empty."""
+def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list[str], shares: int) -> pa.RecordBatch:
+    """Distinct windows of some texts by lang and ``share``, as ``lines`` of
+    their count and words. Words that a window lacks are empty."""
     tokens = _tokens(texts)
     coded = tokens.flatten().dictionary_encode()
     words, ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
@@ -105,13 +105,22 @@ def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list
         columns.append(np.where(columns[-1] == none, none, following))
     (lang, *window), counts = _distinct([c[ids != none] for c in columns])
 
-    forms = pa.concat_arrays([_short(words, frequent), pa.array([""])])
+    mixed = np.array([crc32(w.encode()) for w in words.to_pylist()] + [0], np.uint64)
     common = np.append(pc.is_in(words, pa.array(frequent[:VERY_COMMON], pa.string())).to_numpy(zero_copy_only=False), False)
-    split = pa.array([str(crc32(w.encode()) % SPLITS) for w in words.to_pylist()] + ["0"])
-    splits = pc.if_else(pa.array(np.all([common[w] for w in window[:-1]], axis=0)), split.take(pa.array(window[-1])), "")
-    heads = pc.binary_join_element_wise(*[forms.take(pa.array(w)) for w in window[:-1]], splits,
-                                        langs.dictionary.take(pa.array(lang)), " ")
-    return pa.RecordBatch.from_arrays([heads, forms.take(pa.array(window[-1])), pa.array(counts)], ["head", "last", "n"])
+    share = np.zeros(len(lang), np.uint64)
+    for w in window[:-1]:
+        share = share * np.uint64(1_000_003) + mixed[w]
+    share += np.where(np.all([common[w] for w in window[:-1]], axis=0), mixed[window[-1]], np.uint64(0))
+    share = (share % np.uint64(shares)).astype(np.int64)
+
+    group = lang * shares + share
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    forms = pa.concat_arrays([_short(words, frequent), pa.array([""])])
+    lines = pc.binary_join_element_wise(pa.array(counts[order]).cast(pa.string()), *[forms.take(pa.array(w[order])) for w in window], " ")
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), lines), "\n")
+    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[order][first])), pa.array(share[order][first]), joined],
+                                      ["lang", "share", "lines"])
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, at_least: int = 10) -> DataFrame:
@@ -120,33 +129,34 @@ def phrase_counts(docs: DataFrame, longest: int = 3, at_least: int = 10) -> Data
     words. ``longest`` is 2 or more."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_words(docs))
+    shares = 32 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches):
         for batch in batches:
             for a, b in batches_by_size(batch["text"]):
-                yield slice_windows(batch["text"][a:b], batch["lang"][a:b], longest, frequent.value)
+                yield slice_windows(batch["text"][a:b], batch["lang"][a:b], longest, frequent.value, shares)
 
     rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    windows = rows.mapInArrow(count, "head string, last string, n bigint").repartition("head")
+    dealt = rows.mapInArrow(count, "lang string, share bigint, lines string").repartition("share")
+    lines = dealt.select("lang", "share", F.explode(F.split("lines", "\n")).alias("line"))
+    n = F.sum(F.substring_index("line", " ", 1).cast("bigint")).alias("n")
+    window = F.substring_index("line", " ", -longest)
+    whole = lines.groupBy("share", "lang", window.alias("window")).agg(n).filter(F.col("n") >= at_least) \
+        .select("lang", F.lit(longest).alias("size"), F.split("window", " ").alias("words"), "n")
+
+    # The count of a head is complete unless its windows were split. Rare heads
+    # lose their last word here: ROLLUP needs them for shorter phrases only.
     names = [f"w{i}" for i in range(1, longest)]
-    parts = F.split("head", " ", longest + 1)
-    opened = [*[parts[i].alias(name) for i, name in enumerate(names)], parts[longest - 1].alias("split"), parts[longest].alias("lang")]
-    counted = windows.groupBy("head", "last").agg(F.sum("n").alias("n"))
-    whole = counted.filter(F.col("n") >= at_least).select(*opened, "last", "n")
-    heads = counted.groupBy("head").agg(F.sum("n").alias("n")).select(*opened, "n")
-
-    # Counts of heads are complete unless they were split; those ROLLUP adds up
-    # as well, while it has nothing to tell apart in the last word of the others.
-    ends = heads.withColumn(names[-1], F.when(F.col("split") != "", F.col(names[-1])).otherwise(""))
+    heads = lines.groupBy("share", "lang", F.substring_index(window, " ", longest - 1).alias("head")).agg(n)
+    parts = F.split("head", " ")
+    split = F.forall(parts, lambda w: w.between(FIRST, LAST_COMMON))
+    heads = heads.select("lang", "n", *[parts[i].alias(name) for i, name in enumerate(names[:-1])],
+                         F.when(split | (F.col("n") >= at_least), parts[longest - 2]).otherwise("").alias(names[-1]))
     columns = ", ".join(names)
     # Each column that is summed over sets one bit of grouping_id, from the right.
     sums = spark.sql(f"select lang, {longest - 1} - bit_count(grouping_id()) as size, array({columns}) as words, sum(n) as n "
-                     f"from {{ends}} group by lang, rollup({columns})", ends=ends)
-    counts = whole.select("lang", F.lit(longest).alias("size"), F.array(*names, "last").alias("words"), "n") \
-        .union(heads.select("lang", F.when(F.col("split") == "", longest - 1).otherwise(-1), F.array(*names), "n")) \
-        .union(sums).filter((F.col("n") >= at_least) | (F.col("size") == 0))
-    # Split heads and windows that lack words are dropped after this step, so that all branches share one shuffle.
-    counts = stored(counts).filter("size >= 0")
+                     f"from {{heads}} group by lang, rollup({columns})", heads=heads)
+    counts = stored(whole.union(sums).filter((F.col("n") >= at_least) | (F.col("size") == 0)))
     words = F.slice("words", F.lit(1), F.col("size"))
     return counts.filter(~F.array_contains(words, "")).select(
         "lang", "size", whole_words(F.array_join(words, " "), frequent).alias("phrase"), "n")
