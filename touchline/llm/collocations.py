@@ -7,15 +7,15 @@ and ROLLUP yields the counts of ever shorter phrases and of all words from the
 counted windows. The text is never exploded once per length.
 
 Most windows of a corpus occur once, so shuffling them is what costs. They are
-counted in slices of text first, and a slice sends one text of many lines to each
-share of the windows. Words are written short there: the most frequent ones as a
-single character, the others as they are after a tab. No word has a tab in it,
-which keeps the two apart.
+counted in slices of text first, and those of a slice that begin with the same
+word travel as one text of many lines. Words are written short there: the most
+frequent ones as a single character, the others as they are after a tab. No word
+has a tab in it, which keeps the two apart.
 
-Windows are dealt to shares by their head, all words but the last, so that the
-counts of heads need no second shuffle. A head can only be very common if all its
-words are, so heads made of the most frequent words alone are dealt by their last
-word as well. No other head has more than one in ``VERY_COMMON`` of all windows.
+Being dealt by their first word, windows need no second shuffle for the counts of
+their heads, that is all words but the last. Where the first word is among the
+``VERY_COMMON`` most frequent ones, windows are dealt in ``PARTS`` by the rest of
+their head, and by their last word too if the whole head is made of such words.
 
 A phrase scores by how much of its parts' use it accounts for: cut in two, it
 gets a^2 / (l * r) from its own count and those of both parts, and the worst
@@ -37,9 +37,10 @@ from touchline.llm.pieces import batches_by_size
 
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 NO_LANGUAGE = "und"
-SHORT_WORDS = 50_000      # words written as one character, from U+0021 on
+SHORT_WORDS = 1 << 18     # a word is written as one character if this is its share of all words, or more
 SHORT_LENGTH = 64         # characters of such a word at most, which bounds what is broadcast
-VERY_COMMON = 256         # most frequent words; heads made of them alone are split
+VERY_COMMON = 256
+PARTS = 64
 FIRST, LAST_COMMON = "!", chr(0x21 + VERY_COMMON - 1)
 
 
@@ -52,7 +53,8 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
-    """The ``SHORT_WORDS`` most frequent words, most frequent first."""
+    """Words that make up at least one in ``SHORT_WORDS`` of all that occur
+    twice, most frequent first. There can't be more than ``SHORT_WORDS``."""
     def count(batches):
         for batch in batches:
             for a, b in batches_by_size(batch["text"]):
@@ -60,13 +62,20 @@ def frequent_words(docs: DataFrame) -> list[str]:
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.filter(f"word not in ('', '.') and length(word) <= {SHORT_LENGTH}").orderBy(F.desc("n"), "word").limit(SHORT_WORDS)
-    return [row["word"] for row in top.select("word").collect()]
+    counted = stored(counted.filter(f"n > 1 and word not in ('', '.') and length(word) <= {SHORT_LENGTH}"))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    found = counted.filter(F.col("n") >= total / SHORT_WORDS).collect()
+    return [row["word"] for row in sorted(found, key=lambda row: (-row["n"], row["word"]))]
+
+
+def _character(i: int) -> str:
+    """The i-th character from U+0021 on, without surrogates."""
+    return chr(0x21 + i if 0x21 + i < 0xD800 else 0x821 + i)
 
 
 def _short(words: pa.Array, frequent: list[str]) -> pa.Array:
     at = pc.index_in(words, pa.array(frequent, pa.string()))
-    forms = pa.array([chr(0x21 + i) for i in range(len(frequent))], pa.string())
+    forms = pa.array(map(_character, range(len(frequent))), pa.string())
     return pc.if_else(pc.is_null(at), pc.binary_join_element_wise(pa.scalar(""), words, pa.scalar("\t")), forms.take(at))
 
 
@@ -74,9 +83,8 @@ def whole_words(phrase: Column, frequent) -> Column:
     """Phrases in short form, spelled out again."""
     @F.arrow_udf("string")
     def spell(phrases: pa.Array) -> pa.Array:
-        words = frequent.value
-        return pa.array([" ".join(w[1:] if w[0] == "\t" else words[ord(w) - 0x21] for w in p.split(" ")) if p else p
-                         for p in phrases.to_pylist()], pa.string())
+        words = {_character(i): w for i, w in enumerate(frequent.value)}
+        return pa.array([" ".join(words.get(w, w[1:]) for w in p.split(" ")) for p in phrases.to_pylist()], pa.string())
 
     return spell(phrase)
 
@@ -90,7 +98,7 @@ def _distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     return [c[first] for c in columns], counts
 
 
-def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list[str], shares: int) -> pa.RecordBatch:
+def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list[str]) -> pa.RecordBatch:
     """Distinct windows of some texts by lang and ``share``, as ``lines`` of
     their count and words. Words that a window lacks are empty."""
     tokens = _tokens(texts)
@@ -105,17 +113,14 @@ def slice_windows(texts: pa.Array, langs: pa.Array, longest: int, frequent: list
         columns.append(np.where(columns[-1] == none, none, following))
     (lang, *window), counts = _distinct([c[ids != none] for c in columns])
 
-    mixed = np.array([crc32(w.encode()) for w in words.to_pylist()] + [0], np.uint64)
+    mixed = np.array([crc32(w.encode()) for w in words.to_pylist()] + [0])
     common = np.append(pc.is_in(words, pa.array(frequent[:VERY_COMMON], pa.string())).to_numpy(zero_copy_only=False), False)
-    share = np.zeros(len(lang), np.uint64)
-    for w in window[:-1]:
-        share = share * np.uint64(1_000_003) + mixed[w]
-    share += np.where(np.all([common[w] for w in window[:-1]], axis=0), mixed[window[-1]], np.uint64(0))
-    share = (share % np.uint64(shares)).astype(np.int64)
-
-    group = lang * shares + share
-    order = np.argsort(group, kind="stable")
-    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    rest = sum((mixed[w] * (i + 1) for i, w in enumerate(window[1:-1])), np.zeros(len(lang), np.int64))
+    rest += np.where(np.all([common[w] for w in window[:-1]], axis=0), mixed[window[-1]] * longest, 0)
+    share = mixed[window[0]] * (PARTS + 1) + np.where(common[window[0]], 1 + rest % PARTS, 0)
+
+    order = np.lexsort((share, lang))
+    first = np.flatnonzero((np.diff(share[order], prepend=-1) != 0) | (np.diff(lang[order], prepend=-1) != 0))
     forms = pa.concat_arrays([_short(words, frequent), pa.array([""])])
     lines = pc.binary_join_element_wise(pa.array(counts[order]).cast(pa.string()), *[forms.take(pa.array(w[order])) for w in window], " ")
     joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), lines), "\n")
@@ -129,12 +134,11 @@ def phrase_counts(docs: DataFrame, longest: int = 3, at_least: int = 10) -> Data
     words. ``longest`` is 2 or more."""
     spark = docs.sparkSession
     frequent = spark.sparkContext.broadcast(frequent_words(docs))
-    shares = 32 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches):
         for batch in batches:
             for a, b in batches_by_size(batch["text"]):
-                yield slice_windows(batch["text"][a:b], batch["lang"][a:b], longest, frequent.value, shares)
+                yield slice_windows(batch["text"][a:b], batch["lang"][a:b], longest, frequent.value)
 
     rows = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     dealt = rows.mapInArrow(count, "lang string, share bigint, lines string").repartition("share")
@@ -201,8 +205,11 @@ def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, inside_p
     kept = worst.join(around, ["lang", "phrase"], "left").filter(
         F.coalesce(F.col("longer") * 100 < F.col("a") * inside_pct, F.lit(True)))
 
-    ranked = kept.select("lang", "phrase", "a", "cut.*").selectExpr(
-        "*", "row_number() over (partition by lang order by score desc, a desc, phrase) as rank").filter(F.col("rank") <= top)
+    # A language may hold most phrases, so its best are found in parts first.
+    ranked = kept.select("lang", "phrase", "a", "cut.*").withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in ("lang, part", "lang"):
+        ranked = ranked.withColumn("rank", F.expr(
+            f"row_number() over (partition by {group} order by score desc, a desc, phrase)")).filter(F.col("rank") <= top)
     totals = counts.filter("size = 0").select("lang", "n")
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
