@@ -1,5 +1,6 @@
 """CSV round trips and provider landing."""
 
+import csv
 import os
 
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def test_export_keeps_blanks_quotes_and_nulls(spark, scratch):
     # Made-up names with the awkward characters landing files can hold.
     lines = [
         dict(load_seq=1, src_file="Odd_League/Odd_League_2324.csv", src_line=2, date="01/02/2024",
-             home_team="Sãoevino ", away_team='Club "A", B', home_goals="1", away_goals="2.0",
+             home_team="Sãoevino ", away_team='Club "A",\nB\\', home_goals="1", away_goals="2.0",
              result="A", season="2023/24"),
         dict(load_seq=2, src_file="Odd_League/Odd_League_2324.csv", src_line=3, date="TBC",
              home_team="St. Kell's", away_team="", result=None, season=None),
@@ -106,3 +107,29 @@ def test_landing_reader_binds_by_header_and_reports_bad_files(spark, scratch):
                         "Serie_A_2324.csv": "empty", "Serie_A_2425.csv": "failed"}
     only = read_landing_csv(spark, root, leagues=["Serie A"])[0]
     assert only.count() == 0
+
+
+def test_records_that_span_lines(spark, scratch):
+    from touchline.sources.csv_files import number_records, read_landing_csv
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "La_Liga"))
+    # Made-up cells with quotes, commas, line breaks and outer blanks.
+    names = ["Alpha", 'Club "A", B', "Two\nlines", " Both\r\nends ", "", "Plain"]
+    with open(os.path.join(root, "La_Liga", "a b+c%20.csv"), "w", newline="", encoding="utf-8") as f:
+        out = csv.writer(f, lineterminator="\n")
+        out.writerows([["away_team", "extra", "home_team", "date", "home_team"]] + [[n, "x", str(i), "TBC", "second"] for i, n in enumerate(names)])
+    with open(os.path.join(root, "La_Liga", "big.csv"), "w", encoding="utf-8") as f:
+        f.write("date,home_team,away_team\n" + "".join(f"TBC,{i},é\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")      # several tasks per file
+    try:
+        lines, _ = read_landing_csv(spark, root)
+        lines.write.parquet(os.path.join(scratch, "lines"))
+        assert lines.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = number_records(spark.read.parquet(os.path.join(scratch, "lines"))).orderBy("load_seq").collect()
+    odd = [r for r in rows if r.src_file == "La_Liga/a b+c%20.csv"]
+    assert [(r.file_row, r.home_team, r.away_team) for r in odd] == [(i + 1, str(i), n or None) for i, n in enumerate(names)]
+    assert [(r.file_row, r.home_team) for r in rows[len(odd):]] == [(i + 1, str(i)) for i in range(5000)]
+    assert [r.load_seq for r in rows] == list(range(1, len(rows) + 1))

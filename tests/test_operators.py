@@ -1,5 +1,6 @@
 """Operators checked against brute-force versions on rows built here."""
 
+import os
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from touchline.operators.checks import duplicate_values, orphan_values, unaccept
 from touchline.operators.lookups import standardize_team_names
 from touchline.operators.sequence import number_within_groups
 from touchline.plans.quality import run_checks
+from touchline.sources.storage import TableStore
 
 
 def test_block_numbering_equals_plain_row_number(spark):
@@ -118,7 +120,6 @@ def test_projection_helpers(spark):
 
 
 def test_append_matches_columns_by_name(spark, scratch):
-    from touchline.sources.storage import TableStore
     store = TableStore(spark, scratch)
     store.create("t", T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())]))
     store.append("t", spark.createDataFrame([("x", 1)], "b string, a long"))
@@ -126,3 +127,17 @@ def test_append_matches_columns_by_name(spark, scratch):
     assert sorted(map(tuple, store.read("t").collect()), key=repr) == sorted([(1, "x"), (2, None)], key=repr)
     with pytest.raises(ValueError):
         store.append("t", spark.createDataFrame([(3, 1)], "a long, c int"))
+
+
+def test_create_only_if_absent_and_whole_batches(spark, scratch):
+    store = TableStore(spark, scratch)
+    schema = T.StructType([T.StructField("a", T.LongType())])
+    store.create("t", schema, only_if_absent=True)
+    store.append("t", spark.createDataFrame([(1,)], "a long"))
+    store.create("t", schema, only_if_absent=True)
+    batch = store.append("t", store.read("t"))             # from the table itself
+    assert [r.a for r in store.read("t").collect()] == [1, 1]
+    os.rename(f"{batch}/_SUCCESS", f"{batch}/_half")       # as if the append had been stopped
+    assert [r.a for r in store.read("t").collect()] == [1]
+    store.create("t", schema)
+    assert store.read("t").count() == 0

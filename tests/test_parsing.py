@@ -16,7 +16,7 @@ def one_col(spark, values, typ="string"):
 
 
 def test_strict_and_lenient_dates(spark):
-    values = ["17/12/2021", "16/05/18", "2021-02-25", "TBC", "", None, "32/01/2021", "1/2/2021"]
+    values = ["17/12/2021", "16/05/18", "2021-02-25", "TBC", "", None, "32/01/2021", "12/08/2023\n"]
     df = one_col(spark, values)
     strict = [r[0] for r in df.select(parse_date("v")).collect()]
     assert strict == [dt.date(2021, 12, 17)] + [None] * 7
@@ -26,8 +26,8 @@ def test_strict_and_lenient_dates(spark):
 
 
 def test_counts_and_odds(spark):
-    df = one_col(spark, ["2", "2.0", "14.00", "10", "2.5", "x", "", None, " 3"])
-    assert [r[0] for r in df.select(parse_int("v")).collect()] == [2, 2, 14, 10, None, None, None, None, None]
+    df = one_col(spark, ["2", "2.0", "14.00", "10", "2.5", "x", "", None, " 3", "3\n"])
+    assert [r[0] for r in df.select(parse_int("v")).collect()] == [2, 2, None, 10, None, None, None, None, None, None]
     odds = one_col(spark, ["2.35", "11", ".5", "abc", None, "NaN"])
     assert [r[0] for r in odds.select(parse_double("v")).collect()] == [2.35, 11.0, 0.5, None, None, None]
 
@@ -52,6 +52,8 @@ def test_printed_dict_cells(spark):
     mixed = one_col(spark, ["{'h': '2', 'a': None}", "{'title': 'None, Alpha FC', 'short_title': None}"])
     assert [tuple(r) for r in mixed.select(dict_int("v", "h"), dict_text("v", "title")).collect()] == [
         (2, None), (None, "None, Alpha FC")]
+    awkward = one_col(spark, [r"{'id': True, 'title': 'FC\xa0Alpha'}", r"""{'id': False, 'title': 'A "B\' C\\D'}"""])
+    assert [r[0] for r in awkward.select(dict_text("v", "title")).collect()] == [r"FC\xa0Alpha", 'A "B\' C\\D']
     xgs = one_col(spark, ["{'h': '1.534120', 'a': '0.250000'}", "{'h': 0.7, 'a': 2}"])
     assert [tuple(r) for r in xgs.select(dict_double("v", "h"), dict_double("v", "a")).collect()] == [
         (1.53412, 0.25), (0.7, 2.0)]

@@ -58,6 +58,13 @@ def season_code(season) -> Column:
     return F.concat(F.substring(season, 3, 2), F.substring(season, 6, 2))
 
 
+def season_file_stem(league, season) -> Column:
+    """File stem with the season spelled out: ``La_Liga_2017-18``; a NULL
+    season gives ``_unknown``."""
+    season = F.coalesce(F.translate(_col(season), "/", "-"), F.lit("unknown"))
+    return F.concat(F.translate(_col(league), " ", "_"), F.lit("_"), season)
+
+
 def file_stem(league, season) -> Column:
     """Export file stem: ``La_Liga_1718``; a NULL season gives ``_unknown``."""
     return F.concat(

@@ -10,21 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, which unlike $ doesn't match before a last line break.
+
 # Date formats a results file may use. Each accepted form is a guard pattern
 # plus the Spark datetime pattern that reads it; two-digit years are 20yy.
 DATE_FORMATS = {
-    "dd/MM/yyyy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
-    "dd/MM/yy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$", "dd/MM/yy"),
-    "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    "dd/MM/yyyy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "dd/MM/yyyy"),
+    "dd/MM/yy": (r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z", "dd/MM/yy"),
+    "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
 }
 
 # The loader's default: day, month and a four-digit year only.
 STRICT_DATE_FORMATS = ("dd/MM/yyyy",)
 ALL_DATE_FORMATS = ("dd/MM/yyyy", "dd/MM/yy", "yyyy-MM-dd")
 
-_INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
-_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_KICKOFF_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER_TEXT = r"^-?[0-9]+(\.0)?\z"
+_DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_KICKOFF_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -87,14 +89,19 @@ def kickoff_is_readable(text) -> Column:
 # {'h': '2', 'a': 0}: single- or double-quoted strings, numbers quoted or
 # bare, and the bare token None. The JSON reader accepts single quotes, so a
 # cell is parsed once into a struct of text fields (a number's text is kept
-# as written). A bare None after a key becomes a JSON null first, so the other
-# keys stay readable; a cell the reader cannot read gives NULL.
-_BARE_NONE = r"""([{,]\s*['"]\w+['"]\s*:\s*)None(?=\s*[,}])"""
+# as written). Before that, a bare None, True or False after a key becomes a JSON
+# null, and a backslash that escapes neither a quote nor itself is doubled, so
+# that a printed escape such as \xa0 stays as written. Neither costs the cell its
+# other keys; a cell the reader cannot read gives NULL.
+_BARE_WORD = r"""([{,]\s*['"]\w+['"]\s*:\s*)(?:None|True|False)(?=\s*[,}])"""
+_PLAIN_BACKSLASH = r"""(?<!\\)((?:\\\\)*)\\(?!['"\\])"""
 
 
 def dict_cell(cell, fields: tuple[str, ...]) -> Column:
     schema = ", ".join(f"`{f}` string" for f in fields)
-    return F.from_json(F.regexp_replace(_col(cell), _BARE_NONE, "$1null"), schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    as_json = F.regexp_replace(F.regexp_replace(_col(cell), _BARE_WORD, "$1null"), _PLAIN_BACKSLASH, r"$1\\\\")
+    return F.from_json(as_json, schema, {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true",
+                                         "mode": "PERMISSIVE"})
 
 
 def dict_text(cell, key: str) -> Column:
@@ -112,13 +119,13 @@ def dict_is_none(cell, key: str) -> Column:
 def int_text(text) -> Column:
     """An integer written as digits; anything else NULL."""
     text = _col(text)
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def number_text(text) -> Column:
     """A decimal number such as ``1.534120``; anything else NULL."""
     text = _col(text)
-    return F.when(text.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"),
+    return F.when(text.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"),
                   text.try_cast("double"))
 
 

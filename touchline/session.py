@@ -42,11 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set (it is the folder every executor can
     reach). Only a local session without the setting gets a fresh folder of
     its own, which is then registered as the checkpoint folder.
+
+    The setting comes before the session's own checkpoint folder, which Spark
+    names anew in every session: what a job stores must be found again by the
+    next one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):

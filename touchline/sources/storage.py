@@ -6,6 +6,9 @@ committed (Spark writes ``_SUCCESS`` last). Replacing a table that the new
 rows are computed from is therefore safe: the old version is never touched,
 and a failed write leaves it current. Older versions double as snapshots;
 ``snapshot`` also copies the current version to ``<name>_backup_<stamp>``.
+Appended rows are batches beside the version they belong to
+(``<root>/<name>/b_<version>_<nanoseconds>_<id>``), committed in the same way, so a
+reader sees a batch as a whole or not at all.
 
 Folder listing goes through Hadoop's FileSystem so the same code works on
 HDFS, object stores and local disks.
@@ -69,8 +72,16 @@ class TableStore:
         return [t for t in self._children(self.root) if self.versions(t)]
 
     # -- reading and writing -----------------------------------------------
+    def _batches(self, name: str) -> list[str]:
+        """Committed batches appended to the current version."""
+        folder = self.table_folder(name)
+        prefix = "b_" + self.current(name).rsplit("/", 1)[1]
+        return [f"{folder}/{b}" for b in self._children(folder)
+                if b.startswith(prefix) and self._exists(f"{folder}/{b}/_SUCCESS")]
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current(name))
+        """The current version, with the batches appended to it."""
+        return self.spark.read.parquet(self.current(name), *self._batches(name))
 
     def _next_version(self, name: str) -> str:
         """A version name that sorts after every existing one: nanoseconds
@@ -92,9 +103,10 @@ class TableStore:
         return path
 
     def append(self, name: str, df: DataFrame) -> str:
-        """Append rows to the current version, matching columns by name:
-        columns the table has but ``df`` lacks become NULL; a column the
-        table does not have is an error. No de-duplication."""
+        """Append rows to the current version as one batch, matching columns
+        by name: columns the table has but ``df`` lacks become NULL; a column the
+        table does not have is an error. No de-duplication. ``df`` may be
+        computed from the table itself."""
         current = self.current(name)
         schema = self.spark.read.parquet(current).schema
         unknown = [c for c in df.columns if c not in schema.fieldNames()]
@@ -104,11 +116,16 @@ class TableStore:
         conformed = df.select(*[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields])
-        conformed.write.mode("append").parquet(current)
-        return current
+        version = current.rsplit("/", 1)[1]
+        path = f"{self.table_folder(name)}/b_{version}_{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+        conformed.write.mode("errorifexists").parquet(path)
+        return path
 
-    def create(self, name: str, schema: StructType) -> str:
-        """Drop-and-recreate: an empty version with the declared schema."""
+    def create(self, name: str, schema: StructType, only_if_absent: bool = False) -> str:
+        """Drop-and-recreate: an empty version with the declared schema. With
+        ``only_if_absent``, a table that exists stays as it is."""
+        if only_if_absent and self.exists(name):
+            return self.current(name)
         return self.write(name, self.spark.createDataFrame([], schema))
 
     def snapshot(self, name: str, at: dt.datetime | None = None) -> str | None:
