@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.keys import league_from_path, season_file_stem
 from touchline.operators.lookups import standardize_team_names
 from touchline.pipeline import Pipeline
 from touchline.plans import analytics, ingest, prediction, provider, quality, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
 from touchline.session import checkpoint_root, materialize, run_folder, scratch_folder
+from touchline.sources import csv_files
+from touchline.sources.csv_files import number_records, read_landing_csv
 from touchline.sources.storage import TableStore
 from touchline.sources.tables import Landing
 
@@ -44,15 +48,13 @@ def ingest_matches(spark: SparkSession, root: str, date_formats=None,
                    at: dt.datetime | None = None) -> DataFrame:
     """Full reload of the raw matches table.
 
-    Snapshots the previous table, recreates it with the declared schema,
-    writes the typed rows (load order kept in load_seq), then stores the load
-    report, date quality summary and counts by league and season.
+    Snapshots the previous table, replaces it by the typed rows (load order
+    kept in load_seq), then stores the load report, date quality summary and
+    counts by league and season. If the load fails, the previous table stays.
     """
-    from touchline.plans.ingest import RAW_MATCHES_SCHEMA, STRICT_DATE_FORMATS
-    p = Pipeline(spark, root, date_formats=date_formats or STRICT_DATE_FORMATS)
+    p = Pipeline(spark, root, date_formats=date_formats or ingest.STRICT_DATE_FORMATS)
     store = warehouse_store(spark, root)
     store.snapshot("matches_raw", at)
-    store.create("matches_raw", RAW_MATCHES_SCHEMA)
     store.write("matches_raw", p.matches)
     loaded = store.read("matches_raw")
     store.write("load_report", ingest.load_report(p.land.landed_files, p.land.match_rows))
@@ -61,6 +63,35 @@ def ingest_matches(spark: SparkSession, root: str, date_formats=None,
     return loaded
 
 
+def load_results_folder(spark: SparkSession, folder: str, leagues: list[str] | None = None,
+                        append: bool = False, store: TableStore | None = None) -> DataFrame:
+    """Load every results file below ``folder`` (``<League_Dir>/*.csv``) into
+    the raw matches table, or only those of some ``leagues``.
+
+    Columns are bound by header name, and ``file_row`` keeps the order of each
+    file's records. Empty and failed files are skipped; the stored load report
+    gives each file's status and rows. The table is replaced, and its previous
+    state kept as a snapshot. With ``append``, it is created only if absent, and
+    the rows are added to it as one batch.
+    """
+    store = store or warehouse_store(spark, folder)
+    lines, report = read_landing_csv(spark, folder, leagues)
+    with scratch_folder(spark, "load") as scratch:
+        numbered = number_records(materialize(lines, "lines", scratch))
+        loaded = ingest.ingest_matches(numbered, keep=("file_row",))
+        if append:
+            store.create("matches_raw", loaded.schema, only_if_absent=True)
+            last = store.read("matches_raw").agg(F.coalesce(F.max("load_seq"), F.lit(0))).first()[0]
+            written = store.append("matches_raw", loaded.withColumn("load_seq", F.col("load_seq") + last))
+        else:
+            store.snapshot("matches_raw")
+            written = store.write("matches_raw", loaded)
+    rows = spark.read.parquet(written).groupBy(F.col("src_file").alias("file")).agg(F.count(F.lit(1)).alias("n_rows"))
+    store.write("load_report", report.join(rows, "file", "left").select(
+        league_from_path("file").alias("league"), "file", "status", F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
+    return store.read("matches_raw").select("src_file", "file_row", *ingest.MATCH_COLUMNS)
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return ingest.load_report(land.landed_files, land.match_rows)
@@ -210,17 +241,20 @@ def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None
     store = store or warehouse_store(spark, root)
     stg_matches(spark, root, built_at)
     with scratch_folder(spark, "build") as folder:
-        stg = Pipeline(spark, root, built_at, scratch=folder).stg
-        store.write("dim_teams", warehouse.dim_teams(stg, built_at))
-        store.write("dim_competitions", warehouse.dim_competitions(stg, built_at))
-        store.write("fct_matches", warehouse.fct_matches(stg))
+        _write_marts(Pipeline(spark, root, built_at, scratch=folder).stg, store, built_at)
+    return store.read("check_report")
+
+
+def _write_marts(stg: DataFrame, store: TableStore, built_at: dt.datetime) -> None:
+    """Dimensions, facts and check report from stored staging rows."""
+    store.write("dim_teams", warehouse.dim_teams(stg, built_at))
+    store.write("dim_competitions", warehouse.dim_competitions(stg, built_at))
+    store.write("fct_matches", warehouse.fct_matches(stg))
     store.write("fct_team_season_stats",
                 warehouse.fct_team_season_stats(store.read("fct_matches"), built_at))
     tables = {name: store.read(name) for name in
               ("dim_teams", "dim_competitions", "fct_matches", "fct_team_season_stats")}
-    report = quality.run_checks(tables)
-    store.write("check_report", report)
-    return store.read("check_report")
+    store.write("check_report", quality.run_checks(tables))
 
 
 # ---------------------------------------------------------------------------
@@ -408,10 +442,9 @@ def provider_score_revisions(spark: SparkSession, root: str) -> DataFrame:
 def export_match_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the loaded matches as landing-style CSVs (one per league and
     season) and report each file with the rows read back from it."""
-    from touchline.sources.csv_files import export_match_csv as export, read_match_csv
     out = out or run_folder(spark, "export")
-    files = export(Pipeline(spark, root).matches, out)
-    back = read_match_csv(spark, [r.path for r in files.select("path").collect()])
+    files = csv_files.export_match_csv(Pipeline(spark, root).matches, out)
+    back = csv_files.read_match_csv(spark, [r.path for r in files.select("path").collect()])
     counts = back.groupBy(F.col("src_file").alias("path")).agg(F.count(F.lit(1)).alias("n_rows"))
     return files.join(counts, "path").select("league", "season", "file_stem", "n_rows")
 
@@ -423,7 +456,6 @@ def clean_provider_feed(spark: SparkSession, root: str, out: str | None = None)
     Expected files that were never downloaded, and downloads whose league
     code is unknown, are stored as a skip report; the rest still land.
     """
-    from touchline.sources.csv_files import export_match_csv as export
     land = Landing(spark, root)
     out = out or run_folder(spark, "provider")
     cleaned = provider.clean_provider_feed(land.provider_rows, land.league_codes)
@@ -431,7 +463,7 @@ def clean_provider_feed(spark: SparkSession, root: str, out: str | None = None)
     store.write("provider_matches", cleaned)
     stored = store.read("provider_matches")
     landable = stored.where(F.col("league").isNotNull()).withColumnRenamed("src_line", "load_seq")
-    export(landable, f"{out}/landing")
+    csv_files.export_match_csv(landable, f"{out}/landing")
     skipped = (provider.missing_provider_files(land.league_codes, land.provider_rows)
                .select(F.col("path"), F.lit("missing").alias("reason"))
                .unionByName(stored.where(F.col("league").isNull()).select(
@@ -441,6 +473,59 @@ def clean_provider_feed(spark: SparkSession, root: str, out: str | None = None)
     return stored
 
 
+def _fingerprint(*tables: DataFrame) -> str:
+    """A digest of all rows of the tables, whatever their order."""
+    sums = [t.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha1(repr([tuple(map(str, row)) for row in sums]).encode()).hexdigest()[:16]
+
+
+def provider_to_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None = None) -> DataFrame:
+    """From the provider's downloads to season statistics.
+
+    Cleans the latest download of each file, lands it as CSV files in league
+    folders, loads those, attaches expected goals, builds the warehouse and
+    checks it. Files whose league or season is unknown are left out.
+
+    Every step ends by storing a table, and a step whose table is there isn't
+    done again: a stopped run goes on where it stopped. Tables belong to one
+    state of the landed data (and one build time), so new downloads start anew,
+    and running twice over the same data changes nothing.
+    """
+    built_at = built_at or DEFAULT_BUILT_AT
+    land = Landing(spark, root)
+    state = _fingerprint(land.provider_rows, land.league_codes, land.xg_rows, land.team_aliases)
+    store = TableStore(spark, f"{landing_folder(spark, root, 'provider')}/{state}_{built_at:%Y%m%d%H%M%S}")
+
+    if not store.exists("provider_matches"):
+        cleaned = provider.clean_provider_feed(land.provider_rows, land.league_codes)
+        store.write("provider_matches", cleaned.dropna(subset=["league", "season"]))
+    if not store.exists("landed"):
+        landing = f"{store.root}/landing/{uuid.uuid4().hex}"
+        files = csv_files.export_match_csv(store.read("provider_matches"), landing, ("src_path", "src_line"), season_file_stem)
+        store.write("landed", files.withColumn("folder", F.lit(landing)))
+    if not store.exists("load_report"):
+        landed = store.read("landed").select("folder").first()
+        if landed is None:
+            return spark.createDataFrame([], PROVIDER_STATS)
+        load_results_folder(spark, landed["folder"], store=store)
+    if not store.exists("merge_stats"):
+        matches = standardize_team_names(store.read("matches_raw"), land.team_aliases)
+        with scratch_folder(spark, "provider") as scratch:
+            joined = materialize(xg.join_xg(matches, xg.clean_xg_feed(land.xg_rows)), "joined", scratch)
+            store.write("matches", xg.enriched_rows(joined))
+            store.write("merge_stats", xg.merge_stats(joined))
+    warehouse.stg_matches(store.read("matches"), built_at).createOrReplaceTempView("stg_matches")
+    if not store.exists("check_report"):
+        with scratch_folder(spark, "provider") as scratch:
+            _write_marts(materialize(spark.table("stg_matches"), "stg_matches", scratch), store, built_at)
+    return store.read("fct_team_season_stats").dropna(subset=["team_id", "season", "competition_id"]).select(
+        *[field.split()[0] for field in PROVIDER_STATS.split(", ")])
+
+
+PROVIDER_STATS = ("team_id string, season string, competition_id string, matches_played bigint, wins bigint, draws bigint, "
+                  "losses bigint, total_points bigint, goals_for bigint, goal_difference bigint, xg_for double")
+
+
 # ---------------------------------------------------------------------------
 # Incremental loading and refresh
 # ---------------------------------------------------------------------------

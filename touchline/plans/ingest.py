@@ -42,8 +42,9 @@ RAW_MATCHES_SCHEMA = T.StructType([
 RAW_MATCH_COLUMNS = tuple(f.name for f in RAW_MATCHES_SCHEMA.fields)
 
 
-def ingest_matches(match_rows: DataFrame, date_formats=STRICT_DATE_FORMATS) -> DataFrame:
-    """Typed raw matches: one row per landed line.
+def ingest_matches(match_rows: DataFrame, date_formats=STRICT_DATE_FORMATS, keep=()) -> DataFrame:
+    """Typed raw matches: one row per landed line, with the columns ``keep``
+    as they are.
 
     league comes from the file's folder and overrides the line's own cell;
     text columns are kept exactly; dates in no accepted format, and counts or
@@ -63,7 +64,7 @@ def ingest_matches(match_rows: DataFrame, date_formats=STRICT_DATE_FORMATS) -> D
         "league": league_from_path("src_file"),
         "season": F.col("season"),
     }
-    return match_rows.select(*[typed[c].alias(c) for c in RAW_MATCH_COLUMNS])
+    return match_rows.select(*[typed[c].alias(c) for c in RAW_MATCH_COLUMNS], *keep)
 
 
 def ingest_all_date_formats(match_rows: DataFrame) -> DataFrame:
