@@ -28,7 +28,6 @@ PIVOTS = 32
 RING = 256              # vectors per ring at most
 CELL_VECTORS = 16_384   # vectors and queries that meet in one task
 CELL_QUERIES = 2048
-LARGEST = 1 << 28       # components beyond are cut off, so that sums stay exact
 
 
 def usable(vector: Column) -> Column:
@@ -47,12 +46,19 @@ def _matrix(column, width: int) -> np.ndarray:
     return found
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; by floating point where that is exact."""
-    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
+def _products(a: np.ndarray, b: np.ndarray, unused: np.ndarray) -> np.ndarray:
+    """Exact integer inner products; by floating point where that is exact.
+    Those marked ``unused`` may be anything."""
+    x, y = a.astype(np.float64), b.astype(np.float64)
+    most = np.abs(x).max(initial=0) * np.abs(y).max(initial=0) * a.shape[1]
     if most < 2 ** 53:
-        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
-    return a @ b.T
+        return (x @ y.T).astype(np.int64)
+    if most < 2 ** 62:
+        return a @ b.T
+    found = np.where(unused, 0, a.astype(object) @ b.astype(object).T)
+    if np.abs(found).max(initial=0) >= 2 ** 63:
+        raise OverflowError("an inner product doesn't fit into 64 bits")
+    return found.astype(np.int64)
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray, length2: float, query: bool) -> np.ndarray:
@@ -103,12 +109,11 @@ def best_in_cell(queries: pa.Table, rings: pa.Table, pivots: np.ndarray, length2
         for one in np.unique(ring):
             rows = open_rows[ring == one]
             near, vectors = members[one]
-            found = _products(asked[rows], vectors)
-            shape = (len(rows), len(near))
-            both = np.concatenate([scores[rows], np.where(near == names[rows, None], np.iinfo(np.int64).min, found)], 1)
-            labels = np.concatenate([ids[rows], np.where(near == names[rows, None], np.iinfo(np.int64).max,
-                                                         np.broadcast_to(near, shape))], 1)
-            best = np.lexsort((labels, -both.astype(np.float64) if both.min() > -2 ** 53 else ~both))[:, :k]
+            own_row = near == names[rows, None]
+            found = _products(asked[rows], vectors, own_row)
+            both = np.concatenate([scores[rows], np.where(own_row, np.iinfo(np.int64).min, found)], 1)
+            labels = np.concatenate([ids[rows], np.where(own_row, np.iinfo(np.int64).max, near)], 1)
+            best = np.lexsort((labels, ~both))[:, :k]
             scores[rows], ids[rows] = np.take_along_axis(both, best, 1), np.take_along_axis(labels, best, 1)
             worst[rows] = np.where(ids[rows, -1] == np.iinfo(np.int64).max, -np.inf, scores[rows, -1])
     some = ids != np.iinfo(np.int64).max
@@ -122,11 +127,12 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
     query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id,
     and a vector with the query's own id is left out. Null vectors and null
     ids take no part, missing components count as 0, and of rows that repeat
-    an id each counts. Empty tables give no rows. Pivots come from a sample of
+    an id each counts. Scores are exact; one that doesn't fit into 64 bits is an
+    error. Empty tables give no rows. Pivots come from a sample of
     at most ``PIVOT_SAMPLE`` vectors; they decide the speed, not the result.
     """
-    cut = F.transform("vector", lambda x: F.greatest(F.least(F.coalesce(x, F.lit(0)), F.lit(LARGEST)), F.lit(-LARGEST)))
-    vectors, queries = (t.filter("vec_id is not null and vector is not null").select("vec_id", cut.alias("vector"))
+    whole = F.transform("vector", lambda x: F.coalesce(x, F.lit(0)))
+    vectors, queries = (t.filter("vec_id is not null and vector is not null").select("vec_id", whole.alias("vector"))
                         for t in (vectors, queries))
     vectors, queries = stored(vectors), stored(queries)
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
