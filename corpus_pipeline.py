@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept and returns those
 it keeps, with the same columns; the last one returns token pieces and their
 places in training sequences.
+
+Documents are judged by ``doc_id``: rows that share one stay or go together, and
+rows without one always stay. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -31,10 +34,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that an earlier document has; the length follows the text."""
-    cleaned = drop_repeated_lines(docs)
+    # Under plain names, no column can clash with those that the operator adds.
+    names = [c if c in ("doc_id", "text") else f"c{i}" for i, c in enumerate(docs.columns)]
+    cleaned = drop_repeated_lines(docs.toDF(*names)).select(names).toDF(*docs.columns)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
