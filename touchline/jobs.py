@@ -142,18 +142,19 @@ def enrich_matches_xg(spark: SparkSession, root: str, at: dt.datetime | None = N
     p = Pipeline(spark, root)
     store = warehouse_store(spark, root)
     store.snapshot("matches", at)
-    joined = materialize(p.joined, "joined_matches")
-    store.write("matches", xg.enriched_rows(joined))
-    enriched = store.read("matches")
-    store.write("merge_stats", xg.merge_stats(joined))
-    store.write("goal_mismatch_count",
-                xg.goal_mismatches(joined).agg(F.count(F.lit(1)).alias("goal_mismatches")))
-    store.write("xg_coverage", xg.xg_coverage(enriched))
-    return enriched
+    with scratch_folder(spark, "enrich") as scratch:
+        joined = materialize(p.joined, "joined_matches", scratch)
+        store.write("matches", xg.enriched_rows(joined))
+        store.write("goal_mismatch_count",
+                    xg.goal_mismatches(joined).agg(F.count(F.lit(1)).alias("goal_mismatches")))
+        totals = materialize(p.xg_totals, "xg_totals", scratch)
+        store.write("merge_stats", xg.merge_stats(totals))
+        store.write("xg_coverage", xg.xg_coverage(totals))
+    return store.read("matches")
 
 
 def merge_stats(spark: SparkSession, root: str) -> DataFrame:
-    return xg.merge_stats(Pipeline(spark, root).joined)
+    return xg.merge_stats(Pipeline(spark, root).xg_totals)
 
 
 def goal_mismatches(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +172,7 @@ def xg_rows_without_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xg_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return xg.xg_coverage(Pipeline(spark, root).enriched)
+    return xg.xg_coverage(Pipeline(spark, root).xg_totals)
 
 
 def alias_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -260,25 +261,37 @@ def _write_marts(stg: DataFrame, store: TableStore, built_at: dt.datetime) -> No
 # ---------------------------------------------------------------------------
 # Checks and audits
 # ---------------------------------------------------------------------------
+def _from_staging(spark: SparkSession, root: str, report, season: str | None = None) -> DataFrame:
+    """What ``report`` makes of a pipeline that stores staging rows. It is
+    computed at once and kept in the checkpoint folder, since the staging rows
+    are removed. ``season`` restricts the pipeline to one season, which numbers
+    its rows in the same way."""
+    with scratch_folder(spark, "staging") as folder:
+        p = Pipeline(spark, root, scratch=folder)
+        if season is not None:
+            p.enriched = p.enriched.where(F.col("season") == season)
+        return report(p).checkpoint()
+
+
 def run_checks(spark: SparkSession, root: str, model: str | None = None,
                kind: str | None = None) -> DataFrame:
-    return quality.run_checks(Pipeline(spark, root).marts(), model, kind)
+    return _from_staging(spark, root, lambda p: quality.run_checks(p.marts(), model, kind))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_not_null(Pipeline(spark, root).fct_matches)
+    return _from_staging(spark, root, lambda p: quality.check_not_null(p.fct_matches))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_unique(Pipeline(spark, root).marts())
+    return _from_staging(spark, root, lambda p: quality.check_unique(p.marts()))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_relationships(Pipeline(spark, root).marts())
+    return _from_staging(spark, root, lambda p: quality.check_relationships(p.marts()))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_accepted_values(Pipeline(spark, root).fct_matches)
+    return quality.check_accepted_values(Pipeline(spark, root).results)
 
 
 def missing_dates(spark: SparkSession, root: str, season: str = "2023/24",
@@ -292,16 +305,15 @@ def dated_match_count(spark: SparkSession, root: str, season: str = "2023/24",
 
 
 def missing_xg(spark: SparkSession, root: str) -> DataFrame:
-    return quality.missing_xg(Pipeline(spark, root).enriched)
+    return xg.missing_xg(Pipeline(spark, root).xg_totals)
 
 
 def matchday_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.matchday_counts(Pipeline(spark, root).stg)
+    return quality.matchday_counts(Pipeline(spark, root).enriched)
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    p = Pipeline(spark, root)
-    return quality.table_profile({"matches": p.enriched, **p.marts()})
+    return _from_staging(spark, root, lambda p: quality.table_profile({"matches": p.enriched_stored, **p.marts()}))
 
 
 def team_key_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -333,8 +345,7 @@ def home_advantage(spark: SparkSession, root: str, season: str = "2023/24") -> D
 
 def team_form(spark: SparkSession, root: str, season: str = "2023/24", n: int = 5,
               k: int = 10) -> DataFrame:
-    p = Pipeline(spark, root)
-    return analytics.team_form(p.team_log, p.dim_teams, season, n, k)
+    return _from_staging(spark, root, lambda p: analytics.team_form(p.team_log, p.dim_teams, season, n, k), season)
 
 
 def top_home_scorers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -510,10 +521,9 @@ def provider_to_warehouse(spark: SparkSession, root: str, built_at: dt.datetime
         load_results_folder(spark, landed["folder"], store=store)
     if not store.exists("merge_stats"):
         matches = standardize_team_names(store.read("matches_raw"), land.team_aliases)
-        with scratch_folder(spark, "provider") as scratch:
-            joined = materialize(xg.join_xg(matches, xg.clean_xg_feed(land.xg_rows)), "joined", scratch)
-            store.write("matches", xg.enriched_rows(joined))
-            store.write("merge_stats", xg.merge_stats(joined))
+        xg_clean = xg.clean_xg_feed(land.xg_rows)
+        store.write("matches", xg.enriched_rows(xg.join_xg(matches, xg_clean)))
+        store.write("merge_stats", xg.merge_stats(xg.join_totals(matches, xg_clean)))
     warehouse.stg_matches(store.read("matches"), built_at).createOrReplaceTempView("stg_matches")
     if not store.exists("check_report"):
         with scratch_folder(spark, "provider") as scratch:

@@ -1,9 +1,7 @@
 """Declarative data checks: not_null, unique, relationships, accepted_values.
 
-Each check has a *failures* form (the offending rows or values, empty means
-pass) and a *count* form used by the check report. Counts of one table are
-fused into a single aggregate so a table is scanned once for all its
-not_null checks.
+Each function returns the offending rows or values of one check; none means that
+it passes.
 """
 
 from __future__ import annotations
@@ -20,11 +18,6 @@ def not_null_failures(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: for each column, the number of NULL rows."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-
-
 def duplicate_values(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values held by two or more rows: value, n_records."""
     return (df.where(F.col(col).isNotNull())

@@ -58,6 +58,11 @@ class Pipeline:
         """Enriched rows with the join's helper columns."""
         return xg.join_xg(self.standardized, self.xg_clean)
 
+    @cached_property
+    def xg_totals(self) -> DataFrame:
+        """Counts over that join, without its pairs."""
+        return xg.join_totals(self.standardized, self.xg_clean)
+
     @cached_property
     def enriched(self) -> DataFrame:
         return xg.enriched_rows(self.joined)

@@ -1,9 +1,8 @@
 """Data checks and audits over the warehouse tables.
 
-``run_checks`` evaluates the 36 declared checks with one aggregate per table
-for the not_null checks and one small aggregate per unique, relationship
-and accepted-values check; the other functions are the audits data
-engineers read after a build.
+``run_checks`` evaluates the 36 declared checks in one aggregate that reads
+each table once; the other functions are the audits data engineers read after a
+build.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.checks import (duplicate_values, not_null_failures, null_counts,
-                                        orphan_values, unaccepted_values)
+from touchline.functions.metrics import matchday
+from touchline.operators.checks import not_null_failures, unaccepted_values
 
 ACCEPTED_RESULTS = ["H", "D", "A"]
 
@@ -45,67 +44,76 @@ FACT_REQUIRED = ["match_id", "season", "matchday", "competition_id", "home_team_
                  "away_team_id", "result", "home_goals", "away_goals"]
 
 
-def _count_df(model: str, column: str, kind: str, failures: DataFrame) -> DataFrame:
-    return failures.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit(kind).alias("kind"),
-        "failures")
+def _checked_values(tables: dict[str, DataFrame], checks: list[tuple]) -> DataFrame:
+    """For the numbered ``checks``, the values that matter to each of them:
+    check, value, n (rows that hold it) and known (whether the table that a
+    relationship points to has it).
+
+    Every table is read once, whatever the number of its checks. Rows are
+    turned into (check, value) and counted in one aggregate, in which both sides
+    of a relationship meet without a join.
+    """
+    entries: dict[str, list] = {}
+
+    def add(model, number, condition, value, parent=False):
+        entry = F.struct(F.lit(number).alias("check"), value.cast("string").alias("value"), F.lit(parent).alias("parent"))
+        entries.setdefault(model, []).append(F.when(condition, entry))
+
+    for number, model, column, kind, detail in checks:
+        c = F.col(column)
+        if kind == "not_null":
+            add(model, number, c.isNull(), F.lit(""))
+        elif kind == "accepted_values":
+            add(model, number, c.isNotNull() & ~c.isin(*detail), c)
+        else:
+            add(model, number, c.isNotNull(), c)
+        if kind == "relationships":
+            add(detail[0], number, F.col(detail[1]).isNotNull(), F.col(detail[1]), parent=True)
+    rows = [tables[model].select(F.inline(F.filter(F.array(*found), lambda e: e.isNotNull()))) for model, found in entries.items()]
+    return reduce(DataFrame.unionAll, rows).groupBy("check", "value").agg(
+        F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("known"))
 
 
 def run_checks(tables: dict[str, DataFrame], model: str | None = None,
                kind: str | None = None) -> DataFrame:
-    """One row per declared check: model, column, kind, failures, status."""
-    checks = [c for c in DECLARED_CHECKS
+    """One row per declared check: model, column, kind, failures, status.
+
+    Failures are rows for not_null and relationships, and values for the others.
+    """
+    checks = [(i, *c) for i, c in enumerate(DECLARED_CHECKS)
               if (model is None or c[0] == model) and (kind is None or c[2] == kind)]
-    parts = []
-    not_null_by_model: dict[str, list[str]] = {}
-    for m, col, k, _ in checks:
-        if k == "not_null":
-            not_null_by_model.setdefault(m, []).append(col)
-    for m, cols in not_null_by_model.items():
-        counts = null_counts(tables[m], cols)
-        rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("failures")) for c in cols])
-        parts.append(counts.select(F.inline(rows)).select(
-            F.lit(m).alias("model"), "column", F.lit("not_null").alias("kind"), "failures"))
-    for m, col, k, detail in checks:
-        if k == "unique":
-            parts.append(_count_df(m, col, k, duplicate_values(tables[m], col)))
-        elif k == "relationships":
-            parent, field = detail
-            orphans = orphan_values(tables[m], col, tables[parent], field)
-            parts.append(orphans.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures"))
-                         .select(F.lit(m).alias("model"), F.lit(col).alias("column"),
-                                 F.lit(k).alias("kind"), "failures"))
-        elif k == "accepted_values":
-            parts.append(_count_df(m, col, k, unaccepted_values(tables[m], col, detail)))
-    if not parts:
-        return tables["fct_matches"].sparkSession.createDataFrame(
-            [], "model string, column string, kind string, failures bigint, status string")
-    report = reduce(DataFrame.unionByName, parts)
-    return report.select(
-        "model", "column", "kind", F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+    spark = next(iter(tables.values())).sparkSession
+    declared = spark.createDataFrame([c[:4] for c in checks], "check int, model string, column string, kind string")
+    if not checks:
+        return declared.select("model", "column", "kind", F.lit(0).cast("bigint").alias("failures"), F.lit("pass").alias("status"))
+    by_kind = {"unique": F.count_if(F.col("n") > 1), "accepted_values": F.count(F.lit(1)), "not_null": F.sum("n"),
+               "relationships": F.sum(F.when(F.col("known"), 0).otherwise(F.col("n")))}
+    counted = _checked_values(tables, checks).groupBy("check").agg(*[f.alias(f"n_{k}") for k, f in by_kind.items()])
+    failures = F.lit(0).cast("bigint")
+    for k in by_kind:
+        failures = F.when(F.col("kind") == k, F.coalesce(F.col(f"n_{k}"), F.lit(0))).otherwise(failures)
+    return declared.join(counted, "check", "left").withColumn("failures", failures).select(
+        "model", "column", "kind", "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
 
 
 def check_not_null(fct: DataFrame) -> DataFrame:
     return not_null_failures(fct, FACT_REQUIRED).select(*FACT_REQUIRED)
 
 
+def _failing_values(tables: dict[str, DataFrame], kind: str, failing) -> DataFrame:
+    """model, column, value and n_records of values that fail a kind of check."""
+    checks = [(i, *c) for i, c in enumerate(DECLARED_CHECKS) if c[2] == kind]
+    models, columns = (F.create_map(*[F.lit(x) for c in checks for x in (c[0], c[at])]) for at in (1, 2))
+    return _checked_values(tables, checks).where(failing).select(
+        models[F.col("check")].alias("model"), columns[F.col("check")].alias("column"), "value", F.col("n").alias("n_records"))
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [duplicate_values(tables[m], c).select(F.lit(m).alias("model"), "value", "n_records")
-             for m, c in (("dim_teams", "team_id"), ("dim_competitions", "competition_id"),
-                          ("fct_matches", "match_id"))]
-    return reduce(DataFrame.unionByName, parts)
+    return _failing_values(tables, "unique", F.col("n") > 1).drop("column")
 
 
 def check_relationships(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for m, col, k, detail in DECLARED_CHECKS:
-        if k == "relationships":
-            parent, field = detail
-            parts.append(orphan_values(tables[m], col, tables[parent], field).select(
-                F.lit(m).alias("model"), F.lit(col).alias("column"), "value",
-                F.col("n_records").cast("bigint").alias("n_records")))
-    return reduce(DataFrame.unionByName, parts)
+    return _failing_values(tables, "relationships", ~F.col("known"))
 
 
 def check_accepted_values(fct: DataFrame) -> DataFrame:
@@ -131,15 +139,11 @@ def dated_match_count(enriched: DataFrame, season: str, league: str) -> DataFram
             .agg(F.count("date").cast("bigint").alias("n")))
 
 
-def missing_xg(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy("league")
-            .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.count_if(F.col("home_xg").isNull()).alias("missing_home_xg"),
-                 F.count_if(F.col("away_xg").isNull()).alias("missing_away_xg")))
-
-
-def matchday_counts(stg: DataFrame) -> DataFrame:
-    return stg.groupBy("season", "league").agg(F.max("matchday").alias("total_matchdays"))
+def matchday_counts(matches: DataFrame) -> DataFrame:
+    """Highest estimated matchday per season and league: that of its last
+    row, so rows are counted, not numbered."""
+    return (matches.groupBy("season", "league").agg(F.count(F.lit(1)).alias("n"))
+            .select("season", "league", matchday("n", "league").alias("total_matchdays")))
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -170,10 +170,32 @@ def enrich_matches_xg(matches: DataFrame, xg_clean: DataFrame, aliases: DataFram
     return enriched_rows(enrich(matches, xg_clean, aliases))
 
 
-def merge_stats(joined: DataFrame) -> DataFrame:
-    """Join hit rate, counted after any multiplication by repeated keys."""
-    counts = joined.agg(F.count(F.lit(1)).alias("total"),
-                        F.count_if(F.col("xg_matched")).alias("matched"))
+def join_totals(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
+    """What ``join_xg`` would hold, per league, without building its pairs:
+    rows in all and matched ones, rows with home and away xG, and sums of both.
+
+    The xG side is reduced to one row per key that carries how often the key
+    repeats, so a result row weighs as much as the pairs it would make. Sums
+    are decimals and don't depend on the order of the rows.
+    """
+    sides = ("home_xg", "away_xg")
+    repeats = xg_clean.where(_has_key()).groupBy(*JOIN_KEY).agg(
+        F.count(F.lit(1)).alias("pairs"), *[F.count(c).alias(f"n_{c}") for c in sides],
+        *[F.sum(F.col(c).try_cast("decimal(28,18)")).alias(f"sum_{c}") for c in sides]).withColumn("_salt", F.lit(0))
+    weighed = _salted(matches).join(repeats, [*JOIN_KEY, "_salt"], "left")
+
+    def total(c, unmatched=0):
+        return F.sum(F.coalesce(F.col(c), F.lit(unmatched)))
+
+    return weighed.groupBy("league").agg(
+        total("pairs", 1).alias("total"), total("pairs").alias("matched"),
+        *[total(f"n_{c}").alias(f"n_{c}") for c in sides], *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c in sides])
+
+
+def merge_stats(totals: DataFrame) -> DataFrame:
+    """Join hit rate, counted after any multiplication by repeated keys.
+    ``totals`` come from ``join_totals``, here and below."""
+    counts = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "matched")])
     unmatched = F.col("total") - F.col("matched")
     return counts.select("total", "matched", unmatched.alias("unmatched"),
                          ratio("matched", "total", 1, 100).alias("matched_pct"),
@@ -197,16 +219,21 @@ def matches_without_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
             .select("load_seq", "league", "season", "date", "home_team", "away_team"))
 
 
-def xg_coverage(enriched: DataFrame) -> DataFrame:
+def xg_coverage(totals: DataFrame) -> DataFrame:
     """Per league: rows, rows with xG, their share and mean xG."""
-    return (enriched.groupBy("league")
-            .agg(F.count(F.lit(1)).alias("total_matches"),
-                 F.count("home_xg").alias("with_xg"),
-                 F.avg("home_xg").alias("_h"), F.avg("away_xg").alias("_a"))
-            .select("league", "total_matches", "with_xg",
-                    ratio("with_xg", "total_matches", 1, 100).alias("percentage"),
-                    round_half_away("_h", 2).alias("avg_home_xg"),
-                    round_half_away("_a", 2).alias("avg_away_xg")))
+    def mean(c):
+        return round_half_away(F.try_divide(F.col(f"sum_{c}").cast("double"), F.col(f"n_{c}").cast("double")), 2)
+
+    return totals.select("league", F.col("total").alias("total_matches"), F.col("n_home_xg").alias("with_xg"),
+                         ratio("n_home_xg", "total", 1, 100).alias("percentage"),
+                         mean("home_xg").alias("avg_home_xg"), mean("away_xg").alias("avg_away_xg"))
+
+
+def missing_xg(totals: DataFrame) -> DataFrame:
+    """Per league: rows, and rows without home or away xG."""
+    return totals.select("league", F.col("total").alias("total_rows"),
+                         (F.col("total") - F.col("n_home_xg")).alias("missing_home_xg"),
+                         (F.col("total") - F.col("n_away_xg")).alias("missing_away_xg"))
 
 
 def xg_rows_without_match(xg_rows: DataFrame, standardized_matches: DataFrame) -> DataFrame:
