@@ -16,10 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.keys import league_from_path, season_file_stem
+from touchline.functions.keys import league_from_path, natural_key, season_file_stem
 from touchline.operators.lookups import standardize_team_names
 from touchline.pipeline import Pipeline
-from touchline.plans import analytics, ingest, prediction, provider, quality, warehouse, xg
+from touchline.plans import analytics, ingest, prediction, provider, quality, ratings, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
 from touchline.session import checkpoint_root, materialize, run_folder, scratch_folder
 from touchline.sources import csv_files
@@ -411,6 +411,16 @@ def match_features(spark: SparkSession, root: str) -> DataFrame:
                        prediction.match_features(Pipeline(spark, root, scratch=folder).fct_matches))
 
 
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings after every month, from each match's first loaded copy."""
+    p = Pipeline(spark, root)
+    matches = ingest.dedupe_matches(p.matches_all_formats, ("date", "home_team", "away_team", "result", "league"))
+    named = standardize_team_names(matches, p.land.team_aliases)
+    return ratings.team_elo_ratings(named.select(
+        natural_key("league").alias("competition_id"), F.col("date").alias("match_date"),
+        natural_key("home_team").alias("home_team_id"), natural_key("away_team").alias("away_team_id"), "result"))
+
+
 def bookmaker_accuracy(spark: SparkSession, root: str) -> DataFrame:
     matches = Pipeline(spark, root).matches_all_formats
     return prediction.bookmaker_accuracy(
