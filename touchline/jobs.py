@@ -147,7 +147,7 @@ def enrich_matches_xg(spark: SparkSession, root: str, at: dt.datetime | None = N
         store.write("matches", xg.enriched_rows(joined))
         store.write("goal_mismatch_count",
                     xg.goal_mismatches(joined).agg(F.count(F.lit(1)).alias("goal_mismatches")))
-        totals = materialize(p.xg_totals, "xg_totals", scratch)
+        totals = xg.pair_totals(joined)
         store.write("merge_stats", xg.merge_stats(totals))
         store.write("xg_coverage", xg.xg_coverage(totals))
     return store.read("matches")

@@ -115,12 +115,13 @@ def previous_rows_aggregate(ranked: DataFrame, group_cols: list[str], rank_col:
     single = isinstance(value_cols, str)
     values = [value_cols] if single else list(value_cols)
     r = F.col(rank_col) - 1
-    own = ranked.withColumn("_rblock", F.floor(r / block_rows)).withColumn("_context", F.lit(False))
-    halo = (ranked.where((r % block_rows) >= block_rows - n)
-            .withColumn("_rblock", F.floor(r / block_rows) + 1).withColumn("_context", F.lit(True)))
+    block = F.floor(r / block_rows)
+    own, copy = (F.struct((block + i).alias("_rblock"), F.lit(bool(i)).alias("_context")) for i in (0, 1))
+    # Each row gets one or two block numbers in place, so the ranking runs once.
+    places = F.when((r % block_rows) >= block_rows - n, F.array(own, copy)).otherwise(F.array(own))
+    both = ranked.select("*", F.inline(places))
     frame = (Window.partitionBy(*group_cols, "_rblock").orderBy(rank_col)
              .rowsBetween(-n, -1))
     sums = {("_prev_sum" if single else f"_prev_sum_{v}"): F.sum(v).over(frame) for v in values}
-    both = own.unionByName(halo)
     return (both.withColumns({"_prev_count": F.count(F.lit(1)).over(frame), **sums})
             .where(~F.col("_context")).drop("_rblock", "_context"))

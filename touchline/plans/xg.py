@@ -192,6 +192,14 @@ def join_totals(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
         *[total(f"n_{c}").alias(f"n_{c}") for c in sides], *[F.sum(f"sum_{c}").alias(f"sum_{c}") for c in sides])
 
 
+def pair_totals(joined: DataFrame) -> DataFrame:
+    """The same from pairs that are stored anyway."""
+    sides = ("home_xg", "away_xg")
+    return joined.groupBy("league").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("xg_matched").alias("matched"), *[F.count(c).alias(f"n_{c}") for c in sides],
+        *[F.sum(F.col(c).try_cast("decimal(28,18)")).alias(f"sum_{c}") for c in sides])
+
+
 def merge_stats(totals: DataFrame) -> DataFrame:
     """Join hit rate, counted after any multiplication by repeated keys.
     ``totals`` come from ``join_totals``, here and below."""
