@@ -51,14 +51,19 @@ def test_pieces_encode_like_whole_texts(name):
         coder = pieces.PieceEncoder(f.read())
     got = [part.tolist() for ids, counts in coder.ids(pa.array(texts)) for part in np.split(ids, np.cumsum(counts)[:-1])]
     assert got == expected
-    assert coder.counts(pa.array(texts)).tolist() == [len(e) for e in expected]
+    assert np.concatenate([n for _, n in coder.ids(pa.array(texts))]).tolist() == [len(e) for e in expected]
 
 
-def test_token_counts(docs, empty):
+@pytest.mark.parametrize("slice_bytes", [300, 4 << 20])
+def test_token_counts(spark, docs, empty, slice_bytes):
     whole = Tokenizer.from_file(tokenizer_path())
-    for row in token_counts.with_token_counts(docs, tokenizer_path()).collect():
-        assert row.n_tokens == len(whole.encode(row.text or "", add_special_tokens=False).ids)
-    assert token_counts.with_token_counts(empty, tokenizer_path()).count() == 0
+    odd = docs.unionByName(spark.createDataFrame([(None, "no id", "b"), (0, "twice", "b"), (0, "twice", "b")], DOCS))
+    odd = odd.withColumnsRenamed({"batch": "n_tokens"})
+    expected = [(r.doc_id, len((r.text or "").encode()), len(whole.encode(r.text or "", add_special_tokens=False).ids))
+                for r in odd.collect()]
+    found = token_counts.count_tokens(odd, tokenizer_path(), slice_bytes=slice_bytes)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    assert token_counts.count_tokens(empty, tokenizer_path()).count() == 0
 
 
 def test_token_files_round_trip(spark, docs, empty, scratch):

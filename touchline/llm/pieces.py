@@ -129,10 +129,20 @@ class PieceEncoder:
         starts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())[:-1]])
         return codes, np.add.reduceat(lengths.astype(np.int64), starts)
 
-    def counts(self, texts: pa.Array) -> np.ndarray:
-        """Number of tokens of each text."""
-        parts = [self._looked_up(texts[a:b])[1] for a, b in batches_by_size(texts)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+    def frequencies(self, texts: pa.Array):
+        """The distinct pieces of all texts, and which of them each text holds:
+        the number of distinct pieces a text has, then, text by text, their
+        numbers and how often they occur."""
+        pieces = self._pieces(pc.fill_null(texts, ""))
+        coded = pieces.flatten().dictionary_encode()
+        owner = np.repeat(np.arange(len(texts)), pc.list_value_length(pieces).to_numpy())
+        width = len(coded.dictionary)
+        held, times = np.unique(owner * width + coded.indices.to_numpy(), return_counts=True)
+        return coded.dictionary, np.bincount(held // width, minlength=len(texts)), held % width, times
+
+    def lengths(self, pieces: pa.Array) -> np.ndarray:
+        """Number of tokens of each piece, counted as it stands."""
+        return np.array([len(ids) for ids in self._encode(pieces.to_pylist())], np.int64)
 
     def ids(self, texts: pa.Array):
         """For slices of the texts in order: all their ids in one array, and

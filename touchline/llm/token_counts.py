@@ -1,47 +1,91 @@
 """Token counts of whole documents, without materialising ids.
 
-Within a task, each distinct pre-token (a run of text between single spaces)
-is counted once by the tokenizers library; the counts are joined by number to
-the pre-tokens of each document and summed. Nothing is shuffled, so one hot
-source or a very long text costs only its own length.
+Documents are read in slices of a few MB. A slice lists its distinct pre-tokens
+(runs of text between single spaces) once, and for each document which of them
+it holds and how often. Every distinct pre-token of the whole corpus is counted
+once by the tokenizers library. The counts are joined to the lists of the slices,
+where each document sums up frequency times count.
+
+What is shuffled is one row per slice and pre-token, never one per document and
+pre-token, so even the most frequent word has only one row per few MB of text.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import read_texts, tokenizer_file
-from touchline.llm.pieces import encoder, shared_definition
+from touchline.llm.common import read_texts, stored, tokenizer_file
+from touchline.llm.pieces import SLICE_BYTES, batches_by_size, encoder, shared_definition
+
+SLICES = ("pieces array<string>, ids array<bigint>, n_bytes array<bigint>, "
+          "sizes array<int>, held binary, times binary")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype("<u4").tobytes(), codec="zstd", asbytes=True)
 
 
-def with_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text",
-                      into: str = "n_tokens") -> DataFrame:
-    """``docs`` with the number of tokens of column ``text`` in column ``into``.
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * count, codec="zstd", asbytes=True), "<u4")
 
-    Begin, end and other special tokens are not added; null and empty texts
-    have 0 tokens. An empty table stays empty; a column already named
-    ``into`` is replaced and all others are kept.
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
+                 slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row of ``docs``.
+
+    Begin, end and other special tokens are not added. Null and empty texts have
+    0 of both. Each row gives one, also those without id or with a repeated one;
+    other columns are ignored, and an empty table stays empty.
     """
     definition = shared_definition(docs.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("bigint")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(definition).counts(texts), pa.int64())
+    def cut(batches):
+        for batch in batches:
+            texts = batch["text"]
+            for a, b in batches_by_size(texts, slice_bytes):
+                pieces, sizes, held, times = encoder(definition).frequencies(texts[a:b])
+                size = pc.fill_null(pc.binary_length(texts[a:b]), 0).cast(pa.int64())
+                row = [pieces.to_pylist(), batch["id"][a:b].to_pylist(), size.to_pylist(), sizes.tolist(), _packed(held), _packed(times)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([value], kind) for value, kind in zip(row, (
+                        pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()))],
+                    ["pieces", "ids", "n_bytes", "sizes", "held", "times"])
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch["piece"], pa.array(encoder(definition).lengths(batch["piece"]))], ["piece", "n"])
+
+    def add_up(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.array(row["sizes"])
+                lengths = np.zeros(len(row["numbers"]), np.int64)
+                lengths[row["numbers"]] = row["counts"]
+                held, times = (_unpacked(row[c], sizes.sum()) for c in ("held", "times"))
+                starts = np.cumsum(sizes) - sizes
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["ids"], pa.int64()), pa.array(row["n_bytes"], pa.int64()),
+                     pa.array(np.add.reduceat(lengths[held] * times, starts))], ["doc_id", "n_bytes", "n_tokens"])
 
-    return docs.withColumn(into, count(F.col(text)))
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
+    slices = stored(texts.mapInArrow(cut, SLICES).withColumn("slice", F.monotonically_increasing_id()))
+    listed = slices.select("slice", F.posexplode("pieces").alias("number", "piece"))
+    counted = listed.select("piece").distinct().mapInArrow(count, "piece string, n bigint")
+    answers = listed.join(counted, "piece").groupBy("slice").agg(
+        F.collect_list(F.struct("number", "n")).alias("found")).select("slice", "found.number", "found.n")
+    answers = answers.toDF("slice", "numbers", "counts")
+    return slices.drop("pieces").join(answers, "slice").drop("slice").mapInArrow(
+        add_up, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None,
                           limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over a context
     length of ``limit`` tokens."""
-    docs = read_texts(spark, folder, "documents").select("doc_id", "text")
-    counted = with_token_counts(docs, tokenizer or tokenizer_file("word_bpe_49k.json"))
-    return counted.select(
-        "doc_id",
-        F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
-    )
+    counted = count_tokens(read_texts(spark, folder, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
