@@ -59,6 +59,36 @@ def test_export_keeps_blanks_quotes_and_nulls(spark, scratch):
     assert rows_of(retype(back)) == rows_of(matches.select(*MATCH_COLUMNS))
 
 
+def test_a_large_file_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    from touchline.sources import csv_files
+    lines = [dict(load_seq=i, date="01/02/2024", home_team=f"Team {i}", away_team="Two\nlines" if i % 500 == 0 else "é",
+                  src_file="Big_League/a.csv" if i % 10 else "Small_League/a.csv", season="2023/24") for i in range(3000)]
+    matches = ingest_matches(match_rows(spark, lines)).repartition(4)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    joined = []
+    join_files = csv_files.join_files
+
+    def watched(spark, fs, staged, *rest):
+        joined.append(len([f for f in os.listdir(f"{staged}/file_stem=Big_League_2324") if f.startswith("part-")]))
+        return join_files(spark, fs, staged, *rest)
+
+    monkeypatch.setattr(csv_files, "join_files", watched)
+    try:
+        by_ranges = export_match_csv(matches, os.path.join(scratch, "ranges")).collect()
+        monkeypatch.setattr(csv_files, "_joining_fs", lambda *_: None)      # a store that can't join files
+        by_one_task = export_match_csv(matches, os.path.join(scratch, "single")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert joined and joined[0] > 1
+    texts = [{f.file_stem: open(f.path.replace("file:", ""), encoding="utf-8").read() for f in files}
+             for files in (by_ranges, by_one_task)]
+    assert texts[0] == texts[1]
+    big = list(csv.DictReader(texts[0]["Big_League_2324"].splitlines(keepends=True)))
+    assert [r["home_team"] for r in big] == [f"Team {i}" for i in range(3000) if i % 10]
+    assert sorted(os.listdir(os.path.join(scratch, "ranges"))) == ["Big_League", "Small_League"]
+
+
 def test_provider_latest_download_wins(spark):
     rows = [
         # download 1 then a later download 2 of the same file, with a corrected score
