@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.keys import league_from_path, natural_key, season_file_stem
+from touchline.functions.parsing import parse_int
 from touchline.operators.lookups import standardize_team_names
 from touchline.pipeline import Pipeline
-from touchline.plans import analytics, ingest, prediction, provider, quality, ratings, warehouse, xg
+from touchline.plans import analytics, crosswalk, history, ingest, prediction, provider, quality, ratings, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
 from touchline.session import checkpoint_root, materialize, run_folder, scratch_folder
 from touchline.sources import csv_files
@@ -186,6 +187,13 @@ def suggest_team_aliases(spark: SparkSession, root: str) -> DataFrame:
     return xg.suggest_team_aliases(standardize_team_names(matches, p.land.team_aliases), p.xg_clean)
 
 
+def match_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Every match with the id and xG of at most one expected-goals record."""
+    p = Pipeline(spark, root)
+    matches = ingest.dedupe_matches(p.matches_all_formats)
+    return crosswalk.match_crosswalk(standardize_team_names(matches, p.land.team_aliases), xg.dedupe_xg_feed(p.land.xg_rows))
+
+
 def expected_points_table(spark: SparkSession, root: str) -> DataFrame:
     return xg.expected_points_table(Landing(spark, root).xg_rows)
 
@@ -226,7 +234,7 @@ def fct_team_season_stats(spark: SparkSession, root: str,
 
 
 def team_match_log(spark: SparkSession, root: str) -> DataFrame:
-    return Pipeline(spark, root).team_log
+    return _from_staging(spark, root, lambda p: p.team_log)
 
 
 def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None = None,
@@ -374,7 +382,7 @@ def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_matches_per_team(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return analytics.last_matches_per_team(Pipeline(spark, root).team_log, n)
+    return _from_staging(spark, root, lambda p: analytics.last_matches_per_team(p.team_log, n))
 
 
 def league_balance_check(spark: SparkSession, root: str) -> DataFrame:
@@ -382,15 +390,15 @@ def league_balance_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_form(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return analytics.rolling_form(Pipeline(spark, root).team_log, n)
+    return _from_staging(spark, root, lambda p: analytics.rolling_form(p.team_log, n))
 
 
 def points_progression(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.points_progression(Pipeline(spark, root).team_log)
+    return _from_staging(spark, root, lambda p: analytics.points_progression(p.team_log))
 
 
 def xg_form(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return analytics.xg_form(Pipeline(spark, root).fct_matches, n)
+    return _from_staging(spark, root, lambda p: analytics.xg_form(p.fct_matches, n))
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
@@ -457,6 +465,17 @@ def provider_score_revisions(spark: SparkSession, root: str) -> DataFrame:
     return provider.provider_score_revisions(Landing(spark, root).provider_rows)
 
 
+def provider_match_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of every provider match and when each held. The history is
+    stored with all content columns; later runs work out only files with new
+    downloads."""
+    store = TableStore(spark, landing_folder(spark, root, "match_history"))
+    return history.extend_history(store, Landing(spark, root).provider_rows).select(
+        "src_path", F.col("Date").alias("date_text"), F.col("HomeTeam").alias("home_team"), F.col("AwayTeam").alias("away_team"),
+        "version", parse_int("FTHG").alias("home_goals"), parse_int("FTAG").alias("away_goals"), F.col("FTR").alias("result"),
+        "valid_from", "valid_to", "n_downloads")
+
+
 # ---------------------------------------------------------------------------
 # Files
 # ---------------------------------------------------------------------------
@@ -613,5 +632,5 @@ def stream_xg_enrichment(spark: SparkSession, root: str, folder: str | None = No
 def season_outcome_model(spark: SparkSession, root: str, top_n: int = 4) -> DataFrame:
     """Fit a top-finish model on team-season features; score every row."""
     from touchline.plans.outcome_model import season_outcome_model as fit_and_score
-    stats = materialize(Pipeline(spark, root).stats, "season_features")
-    return fit_and_score(stats, top_n)
+    with scratch_folder(spark, "outcome_model") as scratch:
+        return fit_and_score(materialize(Pipeline(spark, root).stats, "season_features", scratch), top_n).checkpoint()
