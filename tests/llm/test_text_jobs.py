@@ -54,14 +54,14 @@ def test_pieces_encode_like_whole_texts(name):
     assert np.concatenate([n for _, n in coder.ids(pa.array(texts))]).tolist() == [len(e) for e in expected]
 
 
-@pytest.mark.parametrize("slice_bytes", [300, 4 << 20])
-def test_token_counts(spark, docs, empty, slice_bytes):
+@pytest.mark.parametrize("limits", [{}, {"slice_bytes": 300, "share_bytes": 4000}])
+def test_token_counts(spark, docs, empty, limits):
     whole = Tokenizer.from_file(tokenizer_path())
     odd = docs.unionByName(spark.createDataFrame([(None, "no id", "b"), (0, "twice", "b"), (0, "twice", "b")], DOCS))
     odd = odd.withColumnsRenamed({"batch": "n_tokens"})
     expected = [(r.doc_id, len((r.text or "").encode()), len(whole.encode(r.text or "", add_special_tokens=False).ids))
                 for r in odd.collect()]
-    found = token_counts.count_tokens(odd, tokenizer_path(), slice_bytes=slice_bytes)
+    found = token_counts.count_tokens(odd, tokenizer_path(), **limits)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
     assert token_counts.count_tokens(empty, tokenizer_path()).count() == 0
 
