@@ -485,8 +485,10 @@ def export_match_csv(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or run_folder(spark, "export")
     files = csv_files.export_match_csv(Pipeline(spark, root).matches, out)
     back = csv_files.read_match_csv(spark, [r.path for r in files.select("path").collect()])
-    counts = back.groupBy(F.col("src_file").alias("path")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return files.join(counts, "path").select("league", "season", "file_stem", "n_rows")
+    # Paths of one file may differ in how they name the file system, not in the file's name.
+    name = F.url_decode(F.replace(F.substring_index("src_file", "/", -1), F.lit("+"), F.lit("%2B")))
+    counts = back.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return files.withColumn("name", F.substring_index("path", "/", -1)).join(counts, "name").select("league", "season", "file_stem", "n_rows")
 
 
 def clean_provider_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
