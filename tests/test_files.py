@@ -89,6 +89,26 @@ def test_a_large_file_is_written_by_several_tasks(spark, scratch, monkeypatch):
     assert sorted(os.listdir(os.path.join(scratch, "ranges"))) == ["Big_League", "Small_League"]
 
 
+def test_a_file_written_by_one_task_is_only_renamed(spark, scratch, monkeypatch):
+    from touchline.sources import csv_files
+    joining_fs = csv_files._joining_fs
+
+    class NeverJoins:
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            assert name != "concat"
+            return getattr(self.fs, name)
+
+    monkeypatch.setattr(csv_files, "_joining_fs", lambda *args: NeverJoins(joining_fs(*args)))
+    lines = [dict(load_seq=i, src_file=f"League_{i % 3}/a.csv", season="2023/24", home_team=f"Team {i}") for i in range(9)]
+    files = export_match_csv(ingest_matches(match_rows(spark, lines)).coalesce(1), os.path.join(scratch, "small"))
+    texts = {f.file_stem: open(f.path.replace("file:", ""), encoding="utf-8").read().splitlines() for f in files.collect()}
+    assert {stem: len(text) for stem, text in texts.items()} == {f"League_{i}_2324": 4 for i in range(3)}
+    assert {text[0] for text in texts.values()} == {",".join(MATCH_COLUMNS)}
+
+
 def test_provider_latest_download_wins(spark):
     rows = [
         # download 1 then a later download 2 of the same file, with a corrected score
