@@ -159,6 +159,21 @@ def test_landing_reader_binds_by_header_and_reports_bad_files(spark, scratch):
     assert only.count() == 0
 
 
+def test_files_with_many_headers_are_read_in_one_scan(spark, scratch):
+    from touchline.sources.csv_files import read_landing_csv
+    root = os.path.join(scratch, "headers")
+    os.makedirs(os.path.join(root, "La_Liga"))
+    names = ["date", "home_team", "away_team", "result"]
+    for i in range(4):
+        with open(os.path.join(root, "La_Liga", f"{i}.csv"), "w") as f:
+            turned = names[i:] + names[:i]
+            f.write(",".join(turned) + "\n" + ",".join(f"{n} {i}" for n in turned) + "\n")
+    lines, _ = read_landing_csv(spark, root, scratch=os.path.join(scratch, "kept"))
+    assert sorted(tuple(r[n] for n in names) for r in lines.collect()) == [tuple(f"{n} {i}" for n in names) for i in range(4)]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" csv") == 1
+
+
 def test_records_that_span_lines(spark, scratch):
     from touchline.sources.csv_files import number_records, read_landing_csv
     root = os.path.join(scratch, "landing")
