@@ -78,3 +78,23 @@ def test_second_build_gives_the_same_tables(spark, data_dir, scratch):
     for name, rows in tables.items():
         assert rows_of(store.read(name)) == rows
     assert len(store.versions("fct_matches")) == 2
+
+
+def test_only_matches_of_covered_teams_are_shuffled_for_their_xg(spark):
+    from touchline.plans.xg import join_xg
+    covered = [("Alpha", 1), ("Beta", 2)]
+    matches = spark.range(1000).selectExpr("id as load_seq", "date'2024-01-01' as date", "concat('Team ', id) as home_team", "'Gamma' as away_team")
+    known = spark.createDataFrame(covered, "home_team string, load_seq bigint").selectExpr(
+        "load_seq", "date'2024-01-01' as date", "home_team", "'Gamma' as away_team")
+    feed = known.selectExpr("date", "home_team", "away_team", "1 as home_goals", "0 as away_goals", "1.5D as home_xg", "0.5D as away_xg")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_xg(matches.union(known), feed)
+        rows = joined.collect()
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(rows) == 1002
+    assert {r.home_team for r in rows if r.xg_matched} == {"Alpha", "Beta"}
+    assert "Join LeftSemi" in plan and "Join LeftAnti" in plan

@@ -145,14 +145,22 @@ def join_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
     away_goals_us) and ``xg_matched`` (true for a paired row, even when its
     xG is NULL). Repeated right keys multiply the left row. Old xG columns
     are dropped first, so a second run gives the same rows.
+
+    The feed covers a few leagues. Its home teams, some hundred names, are sent
+    to the result rows, and only matches of these teams are shuffled for the
+    join; all others stay where they are.
     """
     left = matches.drop("home_xg", "away_xg")
-    right = (xg_clean.where(_has_key())
+    keyed = xg_clean.where(_has_key())
+    covered = F.broadcast(keyed.select("home_team").distinct())
+    right = (keyed
              .select(*JOIN_KEY, F.lit(0).alias("_salt"), "home_xg", "away_xg",
                      F.col("home_goals").alias("home_goals_us"),
                      F.col("away_goals").alias("away_goals_us"),
                      F.lit(True).alias("xg_matched")))
-    paired = _salted(left).join(right, [*JOIN_KEY, "_salt"], "left").drop("_salt")
+    paired = (_salted(left.join(covered, "home_team", "left_semi"))
+              .join(right, [*JOIN_KEY, "_salt"], "left").drop("_salt")
+              .unionByName(left.join(covered, "home_team", "left_anti"), allowMissingColumns=True))
     return paired.withColumn("xg_matched", F.coalesce(F.col("xg_matched"), F.lit(False)))
 
 
