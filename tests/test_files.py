@@ -198,3 +198,25 @@ def test_records_that_span_lines(spark, scratch):
     assert [(r.file_row, r.home_team, r.away_team) for r in odd] == [(i + 1, str(i), n or None) for i, n in enumerate(names)]
     assert [(r.file_row, r.home_team) for r in rows[len(odd):]] == [(i + 1, str(i)) for i in range(5000)]
     assert [r.load_seq for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_many_league_folders_are_listed_in_few_tasks(spark, scratch):
+    from touchline.sources.csv_files import first_lines
+    root = os.path.join(scratch, "leagues")
+    few = 4 * spark.sparkContext.defaultParallelism
+    for i in range(few + 33):
+        os.makedirs(os.path.join(root, f"League_{i}"))
+        with open(os.path.join(root, f"League_{i}", "a.csv"), "w") as f:
+            f.write("date,home_team,away_team\n")
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.sparkContext.setJobGroup("listing", "list league folders")
+    try:
+        lines = first_lines(spark, [root])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    stages = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup("listing") for s in seen.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= few
+    assert spark.conf.get(key) == before
+    assert lines.count() == few + 33
