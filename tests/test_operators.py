@@ -141,3 +141,22 @@ def test_create_only_if_absent_and_whole_batches(spark, scratch):
     assert [r.a for r in store.read("t").collect()] == [1]
     store.create("t", schema)
     assert store.read("t").count() == 0
+
+
+def test_matches_are_numbered_before_repeated_xg_multiplies_them(spark):
+    from touchline.plans import warehouse, xg
+    matches = spark.range(40).selectExpr(
+        "id as load_seq", "if(id % 5 = 0, null, date'2024-01-01') as date", "concat('Team ', id % 4) as home_team", "'Away' as away_team",
+        "if(id % 3 = 0, null, '2023/24') as season", "'Serie A' as league",
+        *[f"1 as {c}" for c in ("home_goals", "away_goals", "home_shots", "away_shots", "home_shots_on_target", "away_shots_on_target")],
+        "'D' as result", *[f"2.5D as {c}" for c in ("odds_home", "odds_draw", "odds_away")])
+    feed = spark.range(30).selectExpr(
+        "date'2024-01-01' as date", "concat('Team ', id % 2) as home_team", "'Away' as away_team", "1 as home_goals", "1 as away_goals",
+        "if(id % 7 = 0, null, double(id % 5)) as home_xg", "if(id % 4 = 0, null, double(-id)) as away_xg")
+    pairs = warehouse.stg_matches(xg.join_xg(matches, feed), block_size=8)
+    staged = warehouse.stg_matches_from_lists(xg.with_xg_lists(matches, feed), block_size=8)
+    assert staged.count() > 5 * matches.count()
+    assert sorted(map(repr, staged.collect())) == sorted(map(repr, pairs.collect()))
+    # Only the last step, after the numbering, makes several rows of a match.
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Window") < plan.index("Join LeftOuter")

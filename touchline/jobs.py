@@ -205,7 +205,7 @@ def stg_matches(spark: SparkSession, root: str, built_at: dt.datetime | None = N
     """The staging rows, published as the temporary view ``stg_matches`` over
     the landed tables: nothing is stored."""
     p = Pipeline(spark, root, built_at)
-    warehouse.stg_matches(p.enriched, p.built_at).createOrReplaceTempView("stg_matches")
+    p.numbered.createOrReplaceTempView("stg_matches")
     return spark.table("stg_matches")
 
 
@@ -277,7 +277,7 @@ def _from_staging(spark: SparkSession, root: str, report, season: str | None = N
     with scratch_folder(spark, "staging") as folder:
         p = Pipeline(spark, root, scratch=folder)
         if season is not None:
-            p.enriched = p.enriched.where(F.col("season") == season)
+            p.listed = p.listed.where(F.col("season") == season)
         return report(p).checkpoint()
 
 

@@ -3,13 +3,15 @@
 A plain ``row_number().over(Window.partitionBy(group))`` sorts every group in
 a single task, so a league-season holding a third of all rows would be one
 task. Here rows are cut into blocks of a monotone sequence column (the load
-order) and hash-partitioned once by (group, block). From that one shuffle:
+order):
 
-* rows per (group, block) are counted in place (no further shuffle);
+* rows per (group, block) are counted where they lie, so only counts are
+  shuffled for it;
 * a running sum over those counts, a table with one row per (group, block),
   gives each block's offset;
-* ``row_number`` runs per (group, block), so no task sorts more than one
-  block of one group, and the offset is added back.
+* the rows are shuffled once by (group, block), and ``row_number`` runs per
+  (group, block), so no task sorts more than one block of one group, and the
+  offset is added back.
 
 Group keys are carried as non-NULL columns (value or "" plus an is-NULL
 flag) so NULL forms its own group and the offset join is a plain equi-join
@@ -43,8 +45,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], seq_col: str,
     keys = [*gks, block]
 
     blocked = (df.withColumns(group_keys)
-                 .withColumn(block, F.floor(F.col(seq_col) / F.lit(block_size)))
-                 .repartition(*keys))
+                 .withColumn(block, F.floor(F.col(seq_col) / F.lit(block_size))))
 
     before = Window.partitionBy(*gks).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_block_rows"))
@@ -53,7 +54,7 @@ def number_within_groups(df: DataFrame, group_cols: list[str], seq_col: str,
 
     order = [F.col(seq_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_cols]
     within = Window.partitionBy(*keys).orderBy(*order)
-    return (blocked.join(offsets, keys)
+    return (blocked.repartition(*keys).join(offsets, keys)
             .withColumn(out_col, F.col("_block_offset") + F.row_number().over(within))
             .drop(*keys, "_block_offset"))
 
@@ -66,9 +67,9 @@ def running_totals_within_groups(df: DataFrame, group_cols: list[str], order: li
     the sort ``order``, for any order whose leading part is the non-NULL,
     non-decreasing Column ``block`` (for example a date bucket).
 
-    Same scheme as ``number_within_groups``: one shuffle by (group, block),
-    a small table of per-block totals turned into offsets, and a running
-    window per (group, block).
+    Same scheme as ``number_within_groups``: a small table of per-block totals
+    turned into offsets, one shuffle of the rows by (group, block), and a
+    running window per (group, block).
     """
     group_keys = {}
     for i, c in enumerate(group_cols):
@@ -76,7 +77,7 @@ def running_totals_within_groups(df: DataFrame, group_cols: list[str], order: li
         group_keys[f"_gn{i}"] = F.col(c).isNull()
     gks = list(group_keys)
     keys = [*gks, "_rank_block"]
-    blocked = df.withColumns(group_keys).withColumn("_rank_block", block).repartition(*keys)
+    blocked = df.withColumns(group_keys).withColumn("_rank_block", block)
     totals = [F.count(F.lit(1)).alias("_n")] + [
         F.sum(F.coalesce(F.col(v), F.lit(0))).alias(f"_s_{v}") for v in value_cols]
     before = Window.partitionBy(*gks).orderBy("_rank_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,7 +85,7 @@ def running_totals_within_groups(df: DataFrame, group_cols: list[str], order: li
                .select(*keys, *[F.coalesce(F.sum(t).over(before), F.lit(0)).alias(f"_o{t}")
                                 for t in ["_n", *[f"_s_{v}" for v in value_cols]]]))
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = blocked.join(offsets, keys).withColumn(
+    out = blocked.repartition(*keys).join(offsets, keys).withColumn(
         count_col, F.col("_o_n") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_o_s_{v}")

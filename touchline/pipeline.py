@@ -69,17 +69,27 @@ class Pipeline:
 
     @cached_property
     def enriched_stored(self) -> DataFrame:
-        """The enriched matches written once; staging numbers rows from the
-        stored table, so the parsing and joins above it run once."""
+        """The enriched matches written once, for jobs that read them
+        several times."""
         return materialize(self.enriched, "enriched_matches", self.scratch)
 
     # -- modelling -----------------------------------------------------------
+    @cached_property
+    def listed(self) -> DataFrame:
+        """Matches with their xG as lists, each match once."""
+        return xg.with_xg_lists(self.standardized, self.xg_clean)
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Staging rows, not stored, for jobs that read them once."""
+        return warehouse.stg_matches_from_lists(self.listed, self.built_at)
+
     @cached_property
     def stg(self) -> DataFrame:
         """Staging rows, written once: the numbering and everything below it
         run once per job, however many branches read them, and a lost executor
         costs a re-read instead of a recomputation from the raw lines."""
-        return materialize(warehouse.stg_matches(self.enriched_stored, self.built_at), "stg_matches", self.scratch)
+        return materialize(self.numbered, "stg_matches", self.scratch)
 
     @cached_property
     def dim_teams(self) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.keys import match_id, natural_key
 from touchline.functions.metrics import league_country, matchday, product, ratio, round_half_away
-from touchline.operators.sequence import DEFAULT_BLOCK_SIZE, number_within_groups
+from touchline.operators.sequence import DEFAULT_BLOCK_SIZE, number_within_groups, running_totals_within_groups
 from touchline.operators.team_log import expand_sides
 
 # Build time stamped into _created_at when a caller gives none, so that two
@@ -53,8 +53,28 @@ def stg_matches(enriched: DataFrame, built_at: dt.datetime | None = None,
     if "home_xg" not in enriched.columns:
         enriched = enriched.withColumns({"home_xg": F.lit(None).cast("double"),
                                          "away_xg": F.lit(None).cast("double")})
-    numbered = number_within_groups(enriched, ["league", "season"], "load_seq",
-                                    ["home_xg", "away_xg"], "rn", block_size)
+    return _staged(number_within_groups(enriched, ["league", "season"], "load_seq",
+                                        ["home_xg", "away_xg"], "rn", block_size), built_at)
+
+
+def stg_matches_from_lists(matches: DataFrame, built_at: dt.datetime | None = None,
+                           block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """The same rows from matches that hold their xG as lists
+    (``xg.with_xg_lists``) and have distinct load_seq.
+
+    A match takes as many numbers as its list has elements. So matches are
+    shuffled for the numbering once each, and multiplied after it.
+    """
+    weighed = matches.withColumn("_rows", F.coalesce(F.array_size("xg_list"), F.lit(1)))
+    placed = running_totals_within_groups(weighed, ["league", "season"], [F.col("load_seq")],
+                                          F.floor(F.col("load_seq") / block_size), ["_rows"], "_match", "_last")
+    pairs = placed.select("*", F.posexplode_outer("xg_list").alias("_place", "_xg"))
+    return _staged(pairs.withColumns({
+        "home_xg": F.col("_xg.home_xg"), "away_xg": F.col("_xg.away_xg"),
+        "rn": F.col("_last_rows") - F.col("_rows") + F.coalesce("_place", F.lit(0)) + 1}), built_at)
+
+
+def _staged(numbered: DataFrame, built_at: dt.datetime | None) -> DataFrame:
     md = matchday("rn", "league")
     return numbered.select(
         "season", "league", md.alias("matchday"), "home_team", "away_team", "home_goals",

@@ -150,18 +150,37 @@ def join_xg(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
     to the result rows, and only matches of these teams are shuffled for the
     join; all others stay where they are.
     """
-    left = matches.drop("home_xg", "away_xg")
-    keyed = xg_clean.where(_has_key())
-    covered = F.broadcast(keyed.select("home_team").distinct())
-    right = (keyed
-             .select(*JOIN_KEY, F.lit(0).alias("_salt"), "home_xg", "away_xg",
+    right = (xg_clean.where(_has_key())
+             .select(*JOIN_KEY, "home_xg", "away_xg",
                      F.col("home_goals").alias("home_goals_us"),
                      F.col("away_goals").alias("away_goals_us"),
                      F.lit(True).alias("xg_matched")))
-    paired = (_salted(left.join(covered, "home_team", "left_semi"))
-              .join(right, [*JOIN_KEY, "_salt"], "left").drop("_salt")
-              .unionByName(left.join(covered, "home_team", "left_anti"), allowMissingColumns=True))
-    return paired.withColumn("xg_matched", F.coalesce(F.col("xg_matched"), F.lit(False)))
+    return _attach(matches, xg_clean, right).withColumn("xg_matched", F.coalesce(F.col("xg_matched"), F.lit(False)))
+
+
+def _attach(matches: DataFrame, xg_clean: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join of result rows to ``right``, which is made from the feed's
+    rows and holds the join key."""
+    left = matches.drop("home_xg", "away_xg")
+    covered = F.broadcast(xg_clean.where(_has_key()).select("home_team").distinct())
+    return (_salted(left.join(covered, "home_team", "left_semi"))
+            .join(right.withColumn("_salt", F.lit(0)), [*JOIN_KEY, "_salt"], "left").drop("_salt")
+            .unionByName(left.join(covered, "home_team", "left_anti"), allowMissingColumns=True))
+
+
+def with_xg_lists(matches: DataFrame, xg_clean: DataFrame) -> DataFrame:
+    """Result rows, each once, with all xG of their key in ``xg_list``: structs
+    of home_xg and away_xg in ascending order, NULLs last; NULL without a match.
+
+    One element stands for one row of ``join_xg``, so a step that moves rows
+    can come before they are multiplied.
+    """
+    pair = F.struct(F.col("home_xg").isNull().alias("no_home"), "home_xg", F.col("away_xg").isNull().alias("no_away"), "away_xg")
+    lists = (xg_clean.where(_has_key()).groupBy(*JOIN_KEY)
+             .agg(F.sort_array(F.collect_list(pair)).alias("_pairs"))
+             .select(*JOIN_KEY, F.transform("_pairs", lambda p: F.struct(
+                 p["home_xg"].alias("home_xg"), p["away_xg"].alias("away_xg"))).alias("xg_list")))
+    return _attach(matches, xg_clean, lists)
 
 
 def enrich(matches: DataFrame, xg_clean: DataFrame, aliases: DataFrame) -> DataFrame:
