@@ -224,8 +224,7 @@ def dim_competitions(spark: SparkSession, root: str, built_at: dt.datetime | Non
 
 
 def fct_matches(spark: SparkSession, root: str, built_at: dt.datetime | None = None) -> DataFrame:
-    with scratch_folder(spark, "fct_matches") as folder:
-        return _stored(spark, root, "fct_matches", Pipeline(spark, root, built_at, scratch=folder).fct_matches)
+    return _stored(spark, root, "fct_matches", warehouse.fct_matches(Pipeline(spark, root, built_at).numbered))
 
 
 def fct_team_season_stats(spark: SparkSession, root: str,
