@@ -98,3 +98,11 @@ def test_only_matches_of_covered_teams_are_shuffled_for_their_xg(spark):
     assert len(rows) == 1002
     assert {r.home_team for r in rows if r.xg_matched} == {"Alpha", "Beta"}
     assert "Join LeftSemi" in plan and "Join LeftAnti" in plan
+
+
+@pytest.mark.parametrize("name", ["team_match_log"])
+def test_reports_that_read_staging_rows_once_store_nothing(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "match_rows.parquet" in plan
+    assert "ExistingRDD" not in plan and "/touchline/" not in plan

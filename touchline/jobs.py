@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from touchline.functions.keys import league_from_path, natural_key, season_file_stem
 from touchline.functions.parsing import parse_int
 from touchline.operators.lookups import standardize_team_names
+from touchline.operators.team_log import team_match_log as expand_team_log
 from touchline.pipeline import Pipeline
 from touchline.plans import analytics, crosswalk, history, ingest, prediction, provider, quality, ratings, warehouse, xg
 from touchline.plans.warehouse import DEFAULT_BUILT_AT
@@ -233,7 +234,7 @@ def fct_team_season_stats(spark: SparkSession, root: str,
 
 
 def team_match_log(spark: SparkSession, root: str) -> DataFrame:
-    return _from_staging(spark, root, lambda p: p.team_log)
+    return expand_team_log(warehouse.fct_matches(Pipeline(spark, root).numbered))
 
 
 def build_warehouse(spark: SparkSession, root: str, built_at: dt.datetime | None = None,
