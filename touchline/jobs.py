@@ -287,7 +287,7 @@ def run_checks(spark: SparkSession, root: str, model: str | None = None,
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return _from_staging(spark, root, lambda p: quality.check_not_null(p.fct_matches))
+    return quality.check_not_null(warehouse.fct_matches(Pipeline(spark, root).numbered))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
