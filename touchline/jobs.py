@@ -382,7 +382,7 @@ def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def last_matches_per_team(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return _from_staging(spark, root, lambda p: analytics.last_matches_per_team(p.team_log, n))
+    return analytics.last_matches_per_team(team_match_log(spark, root), n)
 
 
 def league_balance_check(spark: SparkSession, root: str) -> DataFrame:
