@@ -100,7 +100,7 @@ def test_only_matches_of_covered_teams_are_shuffled_for_their_xg(spark):
     assert "Join LeftSemi" in plan and "Join LeftAnti" in plan
 
 
-@pytest.mark.parametrize("name", ["team_match_log", "check_not_null", "last_matches_per_team", "rolling_form", "points_progression"])
+@pytest.mark.parametrize("name", ["team_match_log", "check_not_null", "last_matches_per_team", "rolling_form", "points_progression", "xg_form"])
 def test_reports_that_read_staging_rows_once_store_nothing(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
